@@ -41,24 +41,30 @@ def _struct(names) -> Column:
     return F.struct(*[F.col(n) for n in names])
 
 
-def _latest_version_order() -> Column:
-    """Sort key whose maximum is the current version of a product."""
+def _latest_version_order(keyed: bool) -> Column:
+    """Sort key whose maximum is the current version of a product.
+
+    The dimension's sort order stands in for the product key; when the key
+    is present it breaks the remaining ties (identical repeated rows).
+    """
+    order = (*PRODUCT_KEY_ORDER, "product_key") if keyed else PRODUCT_KEY_ORDER
     return F.struct(parse_day_first(F.col("start_date")).alias("d"),
                     integer_value(F.col("product_id"), "decimal(38,0)").alias("i"),
-                    _struct(PRODUCT_KEY_ORDER).alias("k"))
+                    _struct(order).alias("k"))
 
 
-def _latest_profile_order() -> Column:
+def _latest_profile_order(keyed: bool) -> Column:
     """Sort key whose minimum is the kept profile of a customer id."""
     newest_first = F.coalesce(-F.unix_date(F.col("create_date")), F.lit(2**31 - 1))
-    return F.struct(newest_first.alias("d"), _struct(CUSTOMER_KEY_ORDER).alias("k"))
+    order = (*CUSTOMER_KEY_ORDER, "customer_key") if keyed else CUSTOMER_KEY_ORDER
+    return F.struct(newest_first.alias("d"), _struct(order).alias("k"))
 
 
 def reduce_to_current(products: DataFrame) -> DataFrame:
     """One row per product number: the current version (see module docstring)."""
     cols = [c for c in products.columns]
     return (products.groupBy("product_number")
-            .agg(F.max_by(_struct(cols), _latest_version_order()).alias("r"))
+            .agg(F.max_by(_struct(cols), _latest_version_order("product_key" in cols)).alias("r"))
             .select(*[F.col(f"r.{c}") for c in cols]))
 
 
@@ -67,7 +73,7 @@ def reduce_to_latest_profile(customers: DataFrame) -> DataFrame:
     cols = [c for c in customers.columns]
     numeric = customers.withColumn("__id", integer_value(F.col("customer_id")))
     return (numeric.where(F.col("__id").isNotNull()).groupBy("__id")
-            .agg(F.min_by(_struct(cols), _latest_profile_order()).alias("r"))
+            .agg(F.min_by(_struct(cols), _latest_profile_order("customer_key" in cols)).alias("r"))
             .select(F.col("__id").alias("customer_id"),
                     *[F.col(f"r.{c}") for c in cols if c != "customer_id"]))
 
