@@ -85,10 +85,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return rename_columns(df, PRODUCT_NAMES).select(*PRODUCT_NAMES.values(), "category_id")
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """CRM sales lines: validate and format three compact dates, repair the unit price.
 
-    Amount and quantity are kept as delivered, negatives included.
+    Amount and quantity are kept as delivered, negatives included.  Columns
+    named in ``carry`` pass through after the silver columns.
     """
     df = trim_strings(raw).withColumns({
         "sls_cust_id": F.col("sls_cust_id").cast("bigint"),
@@ -100,7 +101,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         "sls_price": repair_unit_price(F.col("sls_price"), F.col("sls_sales"),
                                        F.col("sls_quantity")),
     })
-    return rename_columns(df, SALES_NAMES).select(*SALES_NAMES.values())
+    return rename_columns(df, SALES_NAMES).select(*SALES_NAMES.values(), *carry)
 
 
 def clean_demographics(raw: DataFrame) -> DataFrame:
