@@ -61,3 +61,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run pandas functions on executors call this; it zips the
+    package on the driver and distributes it with ``addPyFile``, the same
+    mechanism as ``--py-files``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="starmart-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "starmart"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="starmart")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
