@@ -7,24 +7,23 @@ samples the ordering once to pick the bounds), each partition is sorted
 locally and tagged with ``monotonically_increasing_id`` (partition index in
 the upper bits, position in the partition in the lower 33 bits).  The tagged
 rows are checkpointed to the shared checkpoint folder, so a recomputation
-after a lost executor can never see different range bounds.  The per-partition
-row counts (one row per partition, a bounded table) give each partition's
-starting offset, which is broadcast back.
+after a lost executor can never see different range bounds.  The
+per-partition row counts (one number per partition, bounded by the partition
+count) give each partition's starting offset, applied as a literal array:
+no join and no single-partition exchange.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
 _ROW_ID = "__row_id"
 _PART = "__part"
-_OFFSET = "__offset"
-_ROWS = "__rows"
 _LOCAL_BITS = 33
 
 
@@ -50,11 +49,14 @@ def with_dense_key(df: DataFrame, name: str, order_by: Sequence[str | Column], *
                 .withColumn(_ROW_ID, F.monotonically_increasing_id()))
     staged = staged.checkpoint(eager=True)
     part = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS)
-    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_ROWS))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: a table bounded by n_parts, safe to broadcast.
-    offsets = counts.select(_PART, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
-    keyed = staged.join(F.broadcast(offsets), part == F.col(_PART), "inner")
-    local = F.col(_ROW_ID) - F.shiftleft(F.col(_PART), _LOCAL_BITS)
-    return keyed.select(*[F.col(f"`{c}`") for c in df.columns],
-                        (F.col(_OFFSET) + local + 1).cast("bigint").alias(name))
+    # One small row per non-empty partition: at most n_parts values reach the driver.
+    counts = dict(staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    start = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                         (part + 1).cast("int"))
+    local = F.col(_ROW_ID) - F.shiftleft(part, _LOCAL_BITS)
+    return staged.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (start + local + 1).cast("bigint").alias(name))

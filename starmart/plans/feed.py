@@ -46,34 +46,35 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) with its status and typed fields.
 
     status is blank, good, field_count or bad_number.  Typed fields are set
-    for good lines only.
+    for good lines only.  The split fields are computed once per line: the
+    classification is produced by a one-row generator, so later filters on
+    the status cannot be pushed below it and re-evaluate the split.
     """
     text = drop_trailing_cr(F.col("line"))
     data = (lines.where(F.col("line_no") > 1)
             .select(*DELIVERY, "line_no", "line", text.alias("text")))
     joined = data.join(delivery_headers(lines), list(DELIVERY), "left")
-    fields = split_quoted(F.col("text"))
-    staged = joined.withColumn("fields", fields)
+    staged = joined.withColumn("fields", split_quoted(F.col("text")))
     raw = {}
     for name in SALES_FIELDS:
         pos = F.array_position(F.col("header"), F.lit(name))
         raw[name] = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-    staged = staged.withColumns({f"__raw_{n}": c for n, c in raw.items()})
     count_ok = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
     numbers_ok = F.lit(True)
     for name in SALES_FIELDS:
         if FIELD_TYPES[name] != "string":
-            numbers_ok = numbers_ok & _numeric_ok(F.col(f"__raw_{name}"), FIELD_TYPES[name])
+            numbers_ok = numbers_ok & _numeric_ok(raw[name], FIELD_TYPES[name])
     status = (F.when(F.col("text") == "", F.lit("blank"))
               .when(~count_ok, F.lit("field_count"))
               .when(~numbers_ok, F.lit("bad_number"))
               .otherwise(F.lit("good")))
-    typed = {}
+    typed = []
     for name in SALES_FIELDS:
-        v = F.nullif(F.col(f"__raw_{name}"), F.lit(""))
-        typed[name] = v if FIELD_TYPES[name] == "string" else v.try_cast(FIELD_TYPES[name])
-    return staged.select(*DELIVERY, "line_no", "line", status.alias("status"),
-                         *[typed[n].alias(n) for n in SALES_FIELDS])
+        v = F.nullif(raw[name], F.lit(""))
+        v = v if FIELD_TYPES[name] == "string" else v.try_cast(FIELD_TYPES[name])
+        typed.append(v.alias(name))
+    parsed = F.inline(F.array(F.struct(status.alias("status"), *typed)))
+    return staged.select(*DELIVERY, "line_no", "line", parsed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
