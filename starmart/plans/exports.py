@@ -55,3 +55,24 @@ def partitioned_fact_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = os.path.join(wh.root, wh.namespace, "exports", "fact_sales_by_month")
     export_by_month(fact, path)
     return rows_per_partition(spark, path)
+
+
+def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver ``crm_customer`` and scan it back by its qualified name."""
+    from starmart.plans.silver import publish_silver
+    return publish_silver(spark, source_dir, "crm_cust_info")
+
+
+def table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish silver ``crm_customer`` twice; the second write replaces the first."""
+    from starmart.plans.silver import publish_silver
+    publish_silver(spark, source_dir, "crm_cust_info")
+    return publish_silver(spark, source_dir, "crm_cust_info")
+
+
+def table_overwrite_format(spark: SparkSession, source_dir: str, fmt: str = "orc") -> DataFrame:
+    """Publish silver ``crm_customer`` in another storage format and read it back."""
+    from starmart.plans.silver import publish_silver
+    base = Warehouse.for_session(spark)
+    wh = Warehouse(base.root, namespace=f"{base.namespace}_{fmt}", format=fmt)
+    return publish_silver(spark, source_dir, "crm_cust_info", wh)

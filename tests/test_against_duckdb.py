@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import (
-    analytics, baskets, customers, customers_sql, gold, gold_sql, history, history_sql, quality,
-    quality_sql, silver, silver_sql, star, star_sql,
+    analytics, baskets, customers, customers_sql, exports, gold, gold_sql, history, history_sql,
+    quality, quality_sql, rules, rules_sql, silver, silver_sql, star, star_sql,
 )
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -92,6 +92,38 @@ CASES = {
     "distinct_values": (quality.distinct_values, quality_sql.DISTINCT_VALUES_SQL),
     "fact_multiplicity_check": (quality.fact_multiplicity_check,
                                 quality_sql.FACT_MULTIPLICITY_CHECK_SQL),
+    "sql_readback": (exports.sql_readback, gold_sql.DIM_PRODUCTS_SQL),
+    "preview": (exports.preview, gold_sql.PREVIEW_SQL),
+    "partitioned_fact_export": (exports.partitioned_fact_export,
+                                gold_sql.PARTITIONED_FACT_EXPORT_SQL),
+    "table_overwrite_format": (exports.table_overwrite_format, rules_sql.PUBLISHED_CUSTOMERS_SQL),
+    "trimmed_customers": (rules.trimmed_customers, rules_sql.TRIMMED_CUSTOMERS_SQL),
+    "renamed_customers": (rules.renamed_customers, rules_sql.RENAMED_CUSTOMERS_SQL),
+    "crm_gender_outcomes": (rules.crm_gender_outcomes, rules_sql.CRM_GENDER_OUTCOMES_SQL),
+    "product_line_outcomes": (rules.product_line_outcomes, rules_sql.PRODUCT_LINE_OUTCOMES_SQL),
+    "erp_gender_outcomes": (rules.erp_gender_outcomes, rules_sql.ERP_GENDER_OUTCOMES_SQL),
+    "country_outcomes": (rules.country_outcomes, rules_sql.COUNTRY_OUTCOMES_SQL),
+    "maintenance_flag_outcomes": (rules.maintenance_flag_outcomes,
+                                  rules_sql.MAINTENANCE_FLAG_OUTCOMES_SQL),
+    "product_cost_outcomes": (rules.product_cost_outcomes, rules_sql.PRODUCT_COST_OUTCOMES_SQL),
+    "unit_price_outcomes": (rules.unit_price_outcomes, rules_sql.UNIT_PRICE_OUTCOMES_SQL),
+    "gender_precedence_outcomes": (rules.gender_precedence_outcomes,
+                                   rules_sql.GENDER_PRECEDENCE_OUTCOMES_SQL),
+    "category_id_outcomes": (rules.category_id_outcomes, rules_sql.CATEGORY_ID_OUTCOMES_SQL),
+    "product_number_outcomes": (rules.product_number_outcomes,
+                                rules_sql.PRODUCT_NUMBER_OUTCOMES_SQL),
+    "demographics_id_outcomes": (rules.demographics_id_outcomes,
+                                 rules_sql.DEMOGRAPHICS_ID_OUTCOMES_SQL),
+    "location_id_outcomes": (rules.location_id_outcomes, rules_sql.LOCATION_ID_OUTCOMES_SQL),
+    "create_date_outcomes": (rules.create_date_outcomes, rules_sql.CREATE_DATE_OUTCOMES_SQL),
+    "start_date_outcomes": (rules.start_date_outcomes, rules_sql.START_DATE_OUTCOMES_SQL),
+    "order_date_outcomes": (rules.order_date_outcomes, rules_sql.ORDER_DATE_OUTCOMES_SQL),
+    "merged_customers": (rules.merged_customers, rules_sql.MERGED_CUSTOMERS_SQL),
+    "categorised_products": (rules.categorised_products, rules_sql.CATEGORISED_PRODUCTS_SQL),
+    "sales_product_keys": (rules.sales_product_keys, rules_sql.SALES_PRODUCT_KEYS_SQL),
+    "sales_customer_ids": (rules.sales_customer_ids, rules_sql.SALES_CUSTOMER_IDS_SQL),
+    "customer_keys": (rules.customer_keys, rules_sql.CUSTOMER_KEYS_SQL),
+    "product_keys": (rules.product_keys, rules_sql.PRODUCT_KEYS_SQL),
 }
 
 
