@@ -205,3 +205,24 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str, share: float = 0
     per_product = sales.groupBy("product_number").agg(F.count(F.lit(1)).alias("lines_estimate"))
     total = sales.select(F.count(F.lit(1))).scalar()
     return per_product.where(F.col("lines_estimate") >= total * share)
+
+
+def price_outliers(spark: SparkSession, source_dir: str, min_lines: int = 5,
+                   z: float = 3.0) -> DataFrame:
+    """Lines whose positive unit price lies more than ``z`` standard deviations from the mean.
+
+    Per-product statistics come from a grouped aggregate (pre-aggregated per
+    task) joined back to the lines, so a product carrying a large share of
+    the lines is never gathered into one task.
+    """
+    priced = (silver_frame(spark, source_dir, "crm_sales_details")
+              .where(F.col("price").isNotNull() & (F.col("price") > 0)))
+    stats = (priced.groupBy("product_number")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price"),
+                  F.stddev_pop("price").alias("sd"))
+             .where((F.col("n") >= min_lines) & (F.col("sd") > 0)))
+    lines = priced.select("order_number", "product_number", "price").alias("l")
+    joined = lines.join(stats.alias("s"), "product_number")
+    return (joined.where(F.abs(F.col("price") - F.col("mean_price")) > z * F.col("sd"))
+            .select("order_number", "product_number", "price", "mean_price",
+                    ((F.col("price") - F.col("mean_price")) / F.col("sd")).alias("z_score")))

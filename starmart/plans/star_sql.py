@@ -148,3 +148,13 @@ SELECT product_number, count(*) AS lines_estimate
 FROM ({SILVER_SALES_SQL}) s GROUP BY product_number
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
 """
+
+PRICE_OUTLIERS_SQL = f"""
+WITH p AS (SELECT * FROM ({SILVER_SALES_SQL}) s WHERE price IS NOT NULL AND price > 0),
+st AS (SELECT product_number, count(*) AS n, avg(price) AS mean_price, stddev_pop(price) AS sd
+       FROM p GROUP BY product_number HAVING count(*) >= 5 AND stddev_pop(price) > 0)
+SELECT p.order_number, p.product_number, p.price, st.mean_price,
+       (p.price - st.mean_price) / st.sd AS z_score
+FROM p JOIN st USING (product_number)
+WHERE abs(p.price - st.mean_price) > 3 * st.sd
+"""

@@ -53,6 +53,7 @@ CASES = {
                                  star_sql.SHIPPING_LEAD_TIME_STATS_SQL),
     "late_shipments": (analytics.late_shipments, star_sql.LATE_SHIPMENTS_SQL),
     "heavy_hitter_products": (analytics.heavy_hitter_products, star_sql.HEAVY_HITTER_PRODUCTS_SQL),
+    "price_outliers": (analytics.price_outliers, star_sql.PRICE_OUTLIERS_SQL),
     "customer_order_gaps": (customers.customer_order_gaps, customers_sql.CUSTOMER_ORDER_GAPS_SQL),
     "customer_running_revenue": (customers.customer_running_revenue,
                                  customers_sql.CUSTOMER_RUNNING_REVENUE_SQL),
