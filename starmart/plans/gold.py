@@ -8,13 +8,15 @@ multiplies a sales line by its product versions and its matching customers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.codes import first_known
 from starmart.functions.numbers import integer_value
 from starmart.operators.surrogate import with_dense_key
-from starmart.plans.silver import SILVER_TABLES, publish_silver
+from starmart.plans.silver import SILVER_TABLES, publish_silver_tables
 from starmart.sources.catalog import Warehouse
 
 DIM_CUSTOMER_COLUMNS = (
@@ -148,24 +150,23 @@ def build_sales_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def gold_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three customer silver tables, then ``dim_customer``; return it."""
     wh = Warehouse.for_session(spark)
-    for source in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"):
-        publish_silver(spark, source_dir, source, wh)
+    publish_silver_tables(spark, source_dir, ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"), wh)
     return build_customer_dimension(spark, wh)
 
 
 def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the product and category silver tables, then ``dim_products``; return it."""
     wh = Warehouse.for_session(spark)
-    for source in ("crm_prd_info", "erp_px_cat_g1v2"):
-        publish_silver(spark, source_dir, source, wh)
+    publish_silver_tables(spark, source_dir, ("crm_prd_info", "erp_px_cat_g1v2"), wh)
     return build_product_dimension(spark, wh)
 
 
 def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write silver, both dimensions, then the fact from the saved dimensions."""
     wh = Warehouse.for_session(spark)
-    for source in SILVER_TABLES:
-        publish_silver(spark, source_dir, source, wh)
-    build_customer_dimension(spark, wh)
-    build_product_dimension(spark, wh)
+    publish_silver_tables(spark, source_dir, tuple(SILVER_TABLES), wh)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for future in [pool.submit(build_customer_dimension, spark, wh),
+                       pool.submit(build_product_dimension, spark, wh)]:
+            future.result()
     return build_sales_fact(spark, wh)

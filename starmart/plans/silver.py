@@ -162,6 +162,16 @@ def publish_silver(spark: SparkSession, source_dir: str, source: str,
     return wh.read(spark, "silver", SILVER_TABLES[source])
 
 
+def publish_silver_tables(spark: SparkSession, source_dir: str, sources, warehouse: Warehouse,
+                          parallelism: int = 4) -> None:
+    """Publish several silver tables with up to ``parallelism`` concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sources)))) as pool:
+        for future in [pool.submit(publish_silver, spark, source_dir, s, warehouse) for s in sources]:
+            future.result()
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return silver ``crm_customer``."""
     return publish_silver(spark, source_dir, "crm_cust_info")

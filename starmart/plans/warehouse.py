@@ -14,7 +14,9 @@ replaces, so a kept fact never points at keys of another dimension version.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,38 +81,65 @@ def _marker_path(warehouse: Warehouse, layer: str, table: str) -> str:
     return os.path.join(warehouse.root, warehouse.namespace, "_refresh", f"{layer}.{table}.json")
 
 
+def _levels(steps: Sequence[Step]) -> list[list[Step]]:
+    """Group steps into dependency levels; steps of one level are independent."""
+    level: dict[tuple[str, str], int] = {}
+    grouped: list[list[Step]] = []
+    for step in steps:
+        depth = 1 + max((level[i] for i in step.inputs), default=-1)
+        level[(step.layer, step.table)] = depth
+        while len(grouped) <= depth:
+            grouped.append([])
+        grouped[depth].append(step)
+    return grouped
+
+
 def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
                 resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
                 layers: Sequence[str] = ("bronze", "silver", "gold"),
-                after_write: Callable[[str, str], None] | None = None) -> list[tuple[str, str]]:
+                after_write: Callable[[str, str], None] | None = None,
+                parallelism: int = 4) -> list[tuple[str, str]]:
     """Write the warehouse tables; return the (layer, table) pairs written.
 
-    With ``resume`` a table is kept when its marker says it was completed
-    from the same inputs.  ``after_write`` is called after each table write.
+    Independent tables of one dependency level are written by up to
+    ``parallelism`` concurrent Spark jobs.  With ``resume`` a table is kept
+    when its marker says it was completed from the same inputs.
+    ``after_write`` is called after each table write.
     """
+    steps = [s for s in refresh_steps(spark, source_root, warehouse, sources) if s.layer in layers]
     fingerprints: dict[tuple[str, str], str] = {}
-    written = []
-    for step in refresh_steps(spark, source_root, warehouse, sources):
-        if step.layer not in layers:
-            continue
-        if step.source_path is not None:
-            upstream = path_fingerprint(spark, step.source_path)
-        else:
-            upstream = "|".join(fingerprints[i] for i in step.inputs)
-        fp = digest(RULES_VERSION, step.layer, step.table, upstream)
-        fingerprints[(step.layer, step.table)] = fp
+    written: list[tuple[str, str]] = []
+    lock = threading.Lock()
+
+    def run_step(step: Step) -> None:
         marker_path = _marker_path(warehouse, step.layer, step.table)
-        if resume:
-            marker = read_marker(spark, marker_path)
-            if marker == {"state": "done", "fingerprint": fp}:
-                warehouse.register(spark, step.layer, step.table)
-                continue
+        fp = fingerprints[(step.layer, step.table)]
+        if resume and read_marker(spark, marker_path) == {"state": "done", "fingerprint": fp}:
+            warehouse.register(spark, step.layer, step.table)
+            return
         write_marker(spark, marker_path, "writing", fp)
         warehouse.publish(step.build(), step.layer, step.table)
         write_marker(spark, marker_path, "done", fp)
-        written.append((step.layer, step.table))
-        if after_write is not None:
-            after_write(step.layer, step.table)
+        with lock:
+            written.append((step.layer, step.table))
+            if after_write is not None:
+                after_write(step.layer, step.table)
+
+    for level in _levels(steps):
+        for step in level:
+            if step.source_path is not None:
+                upstream = path_fingerprint(spark, step.source_path)
+            else:
+                upstream = "|".join(fingerprints[i] for i in step.inputs)
+            fingerprints[(step.layer, step.table)] = digest(RULES_VERSION, step.layer, step.table,
+                                                            upstream)
+        if parallelism <= 1 or len(level) == 1:
+            for step in level:
+                run_step(step)
+            continue
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(level))) as pool:
+            for future in [pool.submit(run_step, step) for step in level]:
+                future.result()
     return written
 
 
@@ -143,7 +172,9 @@ def table_counts_of(spark: SparkSession, warehouse: Warehouse,
 
 
 def refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
-            resume: bool = False, sources: Sequence[SourceSpec] = SOURCES) -> DataFrame:
+            resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
+            parallelism: int = 4) -> DataFrame:
     """Rebuild (or, with ``resume``, complete) all fifteen tables; return the saved fact."""
-    run_refresh(spark, source_root, warehouse, resume=resume, sources=sources)
+    run_refresh(spark, source_root, warehouse, resume=resume, sources=sources,
+                parallelism=parallelism)
     return warehouse.read(spark, "gold", "fact_sales")

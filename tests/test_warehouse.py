@@ -81,7 +81,7 @@ def test_resumed_refresh_matches_uninterrupted(spark, extracts, tmp_path, stop_a
 
     if stop_after:
         with pytest.raises(Stop):
-            plan.run_refresh(spark, extracts, wh, after_write=stop)
+            plan.run_refresh(spark, extracts, wh, after_write=stop, parallelism=1)
     steps = plan.refresh_steps(spark, extracts, wh)
     if stop_after < len(steps):
         step = steps[stop_after]
