@@ -1,5 +1,6 @@
 """DuckDB statements of the histories and as-of lookups (independent checks)."""
 
+from starmart.plans.gold_sql import DIM_PRODUCTS_SQL
 from starmart.plans.silver_sql import (
     SILVER_CATEGORIES_SQL, SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL, SILVER_SALES_SQL,
 )
@@ -56,3 +57,21 @@ WHERE a.product_id IS NOT NULL AND a.sales_amount IS NOT NULL AND a.quantity IS
   AND a.product_cost IS NOT NULL
 GROUP BY 1, 2
 """
+
+_EARLY_DIM_PRODUCTS = DIM_PRODUCTS_SQL.replace(
+    "FROM crm_prd_info",
+    "FROM (SELECT * FROM crm_prd_info WHERE prd_start_dt < '2022-01-01') early")
+
+STABLE_SURROGATE_KEYS_SQL = f"""
+WITH old AS (SELECT product_id, product_key FROM ({_EARLY_DIM_PRODUCTS}) d),
+known AS (SELECT product_id, min(product_key) AS product_key FROM old GROUP BY product_id),
+ids AS (SELECT product_id, min({read_day_first('start_date')}) AS s
+        FROM ({SILVER_PRODUCTS_SQL}) p GROUP BY product_id),
+top AS (SELECT COALESCE(max(product_key), 0) AS m FROM old)
+SELECT i.product_id, k.product_key, false AS is_new FROM ids i JOIN known k USING (product_id)
+UNION ALL
+SELECT product_id,
+       CAST((SELECT m FROM top) + row_number() OVER (ORDER BY s NULLS FIRST, product_id) AS BIGINT),
+       true
+FROM ids WHERE product_id NOT IN (SELECT product_id FROM known)
+"""
