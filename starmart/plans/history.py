@@ -136,3 +136,26 @@ def sales_margin_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.sum("sales_amount").cast("bigint").alias("revenue"),
                  F.sum(F.col("quantity") * F.col("product_cost")).cast("bigint").alias("cost"))
             .withColumn("margin", F.col("revenue") - F.col("cost")))
+
+
+def product_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dated product version against its predecessor: cost change, line and name changes.
+
+    Versions are ordered as in the type-2 history (start date, then numeric
+    product id, then id text).  The first version of a product has no
+    predecessor, so its change columns are NULL.
+    """
+    versions = dated_versions(spark, source_dir)
+    prev = segmented_window(versions, ["product_number"], ["valid_from", "id_value", "product_id"],
+                            previous={"previous_product_id": "product_id",
+                                      "previous_cost": "product_cost",
+                                      "previous_line": "product_line",
+                                      "previous_name": "product_name"})
+    has_prev = F.col("previous_product_id").isNotNull()
+    return prev.select(
+        "product_number", "product_id", "valid_from", "previous_product_id", "previous_cost",
+        "product_cost", (F.col("product_cost") - F.col("previous_cost")).alias("cost_change"),
+        F.try_divide((F.col("product_cost") - F.col("previous_cost")).cast("double"),
+                     F.nullif(F.col("previous_cost"), F.lit(0)).cast("double")).alias("cost_change_ratio"),
+        F.when(has_prev, ~F.col("product_line").eqNullSafe(F.col("previous_line"))).alias("line_changed"),
+        F.when(has_prev, ~F.col("product_name").eqNullSafe(F.col("previous_name"))).alias("name_changed"))

@@ -75,3 +75,17 @@ SELECT product_id,
        true
 FROM ids WHERE product_id NOT IN (SELECT product_id FROM known)
 """
+
+PRODUCT_VERSION_CHANGES_SQL = f"""
+SELECT product_number, product_id, valid_from, previous_product_id, previous_cost, product_cost,
+       product_cost - previous_cost AS cost_change,
+       CAST(product_cost - previous_cost AS DOUBLE) / NULLIF(previous_cost, 0) AS cost_change_ratio,
+       CASE WHEN previous_product_id IS NOT NULL THEN product_line IS DISTINCT FROM previous_line END
+         AS line_changed,
+       CASE WHEN previous_product_id IS NOT NULL THEN product_name IS DISTINCT FROM previous_name END
+         AS name_changed
+FROM (SELECT *, lag(product_id) OVER w AS previous_product_id, lag(product_cost) OVER w AS previous_cost,
+             lag(product_line) OVER w AS previous_line, lag(product_name) OVER w AS previous_name
+      FROM ({_VERSIONS}) v
+      WINDOW w AS (PARTITION BY product_number ORDER BY valid_from, id_value NULLS FIRST, product_id)) t
+"""

@@ -72,6 +72,8 @@ CASES = {
     "customer_history_scd2": (history.customer_history_scd2, history_sql.CUSTOMER_HISTORY_SCD2_SQL),
     "sales_product_as_of": (history.sales_product_as_of, history_sql.SALES_PRODUCT_AS_OF_SQL),
     "stable_surrogate_keys": (history.stable_surrogate_keys, history_sql.STABLE_SURROGATE_KEYS_SQL),
+    "product_version_changes": (history.product_version_changes,
+                                history_sql.PRODUCT_VERSION_CHANGES_SQL),
     "sales_margin_as_of": (history.sales_margin_as_of, history_sql.SALES_MARGIN_AS_OF_SQL),
     "bronze_silver_reconciliation": (quality.bronze_silver_reconciliation,
                                      quality_sql.BRONZE_SILVER_RECONCILIATION_SQL),
