@@ -62,21 +62,24 @@ def _tile(position: Column, total: Column, tiles: int = 5) -> Column:
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recency, frequency and monetary quintile scores (5 is best)."""
+    """Recency, frequency and monetary quintile scores (5 is best).
+
+    Ranking by recency descending is ranking by last order date ascending,
+    so the three global rankings need no reference date; the reference date
+    and the customer count are read from the ranked (checkpointed) rows.
+    """
     orders = customer_orders(spark, source_dir)
-    as_of = F.date_add(orders.select(F.max("order_date")).scalar(), 1)
     per_customer = (orders.groupBy("customer_id")
                     .agg(F.max("order_date").alias("last_order"),
                          F.count(F.lit(1)).alias("frequency"),
-                         F.sum("order_revenue").cast("bigint").alias("monetary"))
-                    .select("customer_id", F.datediff(as_of, F.col("last_order")).alias("recency_days"),
-                            "frequency", "monetary"))
-    total = per_customer.select(F.count(F.lit(1))).scalar()
-    ranked = with_dense_key(per_customer, "__r",
-                            [F.col("recency_days").desc(), F.col("customer_id").asc()])
+                         F.sum("order_revenue").cast("bigint").alias("monetary")))
+    ranked = with_dense_key(per_customer, "__r", ["last_order", "customer_id"])
     ranked = with_dense_key(ranked, "__f", ["frequency", "customer_id"])
     ranked = with_dense_key(ranked, "__m", ["monetary", "customer_id"])
-    return ranked.select("customer_id", "recency_days", "frequency", "monetary",
+    as_of = F.date_add(ranked.select(F.max("last_order")).scalar(), 1)
+    total = ranked.select(F.count(F.lit(1))).scalar()
+    return ranked.select("customer_id", F.datediff(as_of, F.col("last_order")).alias("recency_days"),
+                         "frequency", "monetary",
                          _tile(F.col("__r"), total).alias("r_score"),
                          _tile(F.col("__f"), total).alias("f_score"),
                          _tile(F.col("__m"), total).alias("m_score"))
