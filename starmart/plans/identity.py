@@ -7,6 +7,8 @@ job ever pairs every row of a group with every other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,14 @@ def _letters(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), r"[^\p{L}]", "")
 
 
-def match_keys(customers: DataFrame) -> DataFrame:
-    """Blocking keys of each customer profile; a key needs all of its parts."""
+def match_keys(customers: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Blocking keys of each customer profile; a key needs all of its parts.
+
+    Birth dates after ``as_of`` are placeholders (such as 2999-01-01), not
+    evidence, so keys that use the birth date skip them.
+    """
     first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
-    born = F.col("birth_date")
+    born = F.when(parse_day_first(F.col("birth_date")) <= F.lit(as_of), F.col("birth_date"))
     keys = F.array(
         F.concat_ws("|", F.lit("name+birth"), first, last, born),
         F.concat_ws("|", F.lit("sound+birth"), F.soundex(last), F.substring(first, 1, 1), born),

@@ -19,6 +19,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def write_marker(spark: SparkSession, path: str, state: str, fingerprint: str) -> None:
     """Create or replace a marker file."""
     fs, hpath = _fs(spark, path)

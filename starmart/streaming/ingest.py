@@ -26,18 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.feed import DELIVERY, SALES_FIELDS, classify_lines
+from starmart.sources.markers import path_exists
 
 LINES_SCHEMA = "file_name STRING, received_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 BATCH = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_line_stream(spark: SparkSession, arrivals_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines as a stream, files taken oldest first."""
@@ -58,7 +52,7 @@ class FeedIngestSink:
     def accepted_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         deliveries = batch.select(*DELIVERY).distinct()
-        if _exists(spark, self.registry):
+        if path_exists(spark, self.registry):
             earlier = (spark.read.parquet(self.registry).where(F.col(BATCH) < batch_id)
                        .select("file_name"))
             deliveries = deliveries.join(earlier, "file_name", "left_anti")

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starmart.functions.dates import parse_compact_date
 from starmart.functions.text import trim_spaces
 from starmart.session import ship_package
+from starmart.sources.markers import path_exists
 
 DELTA_SCHEMA = "order_day INT, d_lines BIGINT, d_revenue BIGINT, d_amounts BIGINT"
 STATE_SCHEMA = "order_day INT, amount BIGINT, version STRING"
@@ -86,10 +87,7 @@ class DailyTotalsSink:
         self.out = out_dir
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.out)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        if not path_exists(spark, self.out):
             return None
         snaps = spark.read.parquet(self.out).where(F.col(BATCH) < batch_id)
         last = snaps.select(F.max(BATCH)).first()[0]
