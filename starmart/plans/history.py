@@ -19,6 +19,7 @@ from starmart.operators.surrogate import with_dense_key
 from starmart.plans.gold import product_dimension
 from starmart.plans.silver import clean_categories, clean_products, silver_frame
 from starmart.sources.catalog import Warehouse
+from starmart.sources.markers import path_exists
 from starmart.sources.tables import read_source
 
 KEY_MAP_TABLE = "product_key_map"
@@ -72,22 +73,40 @@ def assign_stable_keys(old_map: DataFrame, new_products: DataFrame) -> DataFrame
     return kept.unionByName(added)
 
 
+def update_key_map(spark: SparkSession, warehouse: Warehouse, products: DataFrame) -> DataFrame:
+    """Merge ``products`` into the persistent key map; return the keys of their ids.
+
+    The map (product_id, product_key) lives in the warehouse.  Known ids keep
+    their key; new ids are appended after the largest key.  The merged map
+    is checkpointed before it replaces the saved one, so the write never
+    reads the files it overwrites.  Merging the same products again changes
+    nothing.
+    """
+    if path_exists(spark, warehouse.location("gold", KEY_MAP_TABLE)):
+        warehouse.register(spark, "gold", KEY_MAP_TABLE)
+        current = warehouse.read(spark, "gold", KEY_MAP_TABLE)
+    else:
+        current = spark.createDataFrame([], "product_id STRING, product_key BIGINT")
+    assigned = assign_stable_keys(current, products).checkpoint(eager=True)
+    merged = current.unionByName(assigned.where("is_new").select("product_id", "product_key"))
+    warehouse.publish(merged.checkpoint(eager=True), "gold", KEY_MAP_TABLE)
+    return assigned
+
+
 def stable_surrogate_keys(spark: SparkSession, source_dir: str, cutoff: str = "2022-01-01") -> DataFrame:
-    """Key the full product extract against a key map built from versions before ``cutoff``.
+    """Seed the key map from versions before ``cutoff``, then merge the full extract.
 
-    The earlier map is the product dimension over versions whose raw start
-    date text sorts below ``cutoff``.  The merged map is written to the
-    warehouse: existing keys never change, new versions are appended.
+    The seed is the product dimension over versions whose raw start date
+    text sorts below ``cutoff``.  The result has one row per product id of
+    the full extract: its key, and whether the merge added it.
     """
     raw = read_source(spark, source_dir, "crm_prd_info")
     categories = clean_categories(read_source(spark, source_dir, "erp_px_cat_g1v2"))
     earlier = raw.where(F.col("prd_start_dt") < cutoff)
-    old_map = product_dimension(clean_products(earlier), categories).select("product_id", "product_key")
-    assigned = assign_stable_keys(old_map, clean_products(raw))
+    seed = product_dimension(clean_products(earlier), categories).select("product_id", "product_key")
     wh = Warehouse.for_session(spark)
-    merged = old_map.unionByName(assigned.where("is_new").select("product_id", "product_key"))
-    wh.publish(merged, "gold", KEY_MAP_TABLE)
-    return assigned
+    wh.publish(seed, "gold", KEY_MAP_TABLE)
+    return update_key_map(spark, wh, clean_products(raw))
 
 
 def version_ranges(versions: DataFrame) -> DataFrame:

@@ -95,3 +95,25 @@ def test_connected_components_match_union_find(spark):
 def test_preview_orders_nulls_first(spark):
     df = spark.createDataFrame([(2, "b"), (None, "a"), (1, None), (1, "a")], "x int, y string")
     assert [tuple(r) for r in preview(df, 3, ["x", "y"]).collect()] == [(None, "a"), (1, None), (1, "a")]
+
+
+def test_key_map_keeps_known_keys_and_appends_new_ones(spark, tmp_path):
+    import datetime as dt
+
+    from starmart.plans.history import KEY_MAP_TABLE, update_key_map
+    from starmart.sources.catalog import Warehouse
+
+    wh = Warehouse(str(tmp_path / "wh"), namespace="keymap_test")
+    # Made-up product versions: ids, start dates as day-first text (one missing).
+    first = spark.createDataFrame([("p1", "01-01-2020"), ("p2", "01-01-2019")],
+                                  "product_id string, start_date string")
+    got = {r.product_id: (r.product_key, r.is_new) for r in update_key_map(spark, wh, first).collect()}
+    assert got == {"p2": (1, True), "p1": (2, True)}
+    later = spark.createDataFrame([("p1", "01-01-2020"), ("p3", None), ("p4", "05-05-2021")],
+                                  "product_id string, start_date string")
+    got = {r.product_id: (r.product_key, r.is_new) for r in update_key_map(spark, wh, later).collect()}
+    assert got == {"p1": (2, False), "p3": (3, True), "p4": (4, True)}
+    again = {r.product_id: (r.product_key, r.is_new) for r in update_key_map(spark, wh, later).collect()}
+    assert again == {"p1": (2, False), "p3": (3, False), "p4": (4, False)}
+    saved = {r.product_id: r.product_key for r in wh.read(spark, "gold", KEY_MAP_TABLE).collect()}
+    assert saved == {"p1": 2, "p2": 1, "p3": 3, "p4": 4}
