@@ -98,8 +98,6 @@ def test_preview_orders_nulls_first(spark):
 
 
 def test_key_map_keeps_known_keys_and_appends_new_ones(spark, tmp_path):
-    import datetime as dt
-
     from starmart.plans.history import KEY_MAP_TABLE, update_key_map
     from starmart.sources.catalog import Warehouse
 
