@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.silver import silver_frame
+from starmart.session import checkpoint_root
 
 
 def order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,11 +60,14 @@ def product_pair_cooccurrence(spark: SparkSession, source_dir: str, min_orders:
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:
     """Itemsets of 1 to 3 products contained in at least ``min_support`` of orders."""
+    checkpoint_root(spark)
     items = order_items(spark, source_dir)
     n_orders = items.select(F.count_distinct("order_number")).scalar()
     min_orders = F.ceil(n_orders * F.lit(min_support))
     singles = frequent_items(items, min_orders)
+    # Baskets reduced to frequent items feed three later stages: write them once.
     kept = items.join(singles.select("product_number"), "product_number", "left_semi")
+    kept = kept.checkpoint(eager=True)
     pairs = (_pairs(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_orders))
     # Triples (a < b < c) from order pairs (a, b) and (b, c) whose pairs are all frequent.
