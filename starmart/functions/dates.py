@@ -29,10 +29,15 @@ def parse_compact_date(n: Column) -> Column:
     """A ``yyyyMMdd`` integer with exactly 8 digits naming a real date -> DATE.
 
     0, NULL, negative numbers, other lengths and impossible days give NULL.
-    There is no range check.
+    There is no range check.  The date is built arithmetically from the
+    digits (no text formatting or pattern parsing).
     """
-    text = n.cast("string")
-    return F.when(text.rlike(COMPACT_DATE_TEXT), F.try_to_date(text, "yyyyMMdd"))
+    year = (n / 10000).cast("int")
+    month = ((n / 100).cast("int")) % 100
+    day = n % 100
+    eight_digits = (n >= 10_000_000) & (n <= 99_999_999)
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(eight_digits, midnight.cast("date"))
 
 
 def compact_date_status(n: Column) -> Column:
@@ -41,5 +46,5 @@ def compact_date_status(n: Column) -> Column:
     return (F.when(n.isNull(), F.lit("null"))
             .when(n == 0, F.lit("zero"))
             .when(~text.rlike(COMPACT_DATE_TEXT), F.lit("wrong_length"))
-            .when(F.try_to_date(text, "yyyyMMdd").isNull(), F.lit("impossible"))
+            .when(parse_compact_date(n).isNull(), F.lit("impossible"))
             .otherwise(F.lit("valid")))

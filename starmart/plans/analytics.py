@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_day_first
-from starmart.plans.silver import silver_frame
+from starmart.plans.silver import dated_sales_frame, silver_frame
 from starmart.plans.star import current_products, current_star_sales, product_attrs
 
 PIVOT_YEARS = tuple(range(2018, 2026))
@@ -23,12 +22,8 @@ def _sum_or_zero(c: Column) -> Column:
 
 
 def dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver sales lines with the three dates read back as DATE values."""
-    return silver_frame(spark, source_dir, "crm_sales_details").withColumns({
-        "order_dt": parse_day_first(F.col("order_date")),
-        "ship_dt": parse_day_first(F.col("ship_date")),
-        "due_dt": parse_day_first(F.col("due_date")),
-    })
+    """Silver sales lines with the three dates also as DATE values."""
+    return dated_sales_frame(spark, source_dir)
 
 
 def product_count_by_category_line(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from starmart.functions.numbers import integer_value
 from starmart.operators.segments import segmented_window
 from starmart.operators.surrogate import with_dense_key
 from starmart.plans.gold import product_dimension
-from starmart.plans.silver import clean_categories, clean_products, silver_frame
+from starmart.plans.silver import clean_categories, clean_products, dated_sales_frame, silver_frame
 from starmart.sources.catalog import Warehouse
 from starmart.sources.markers import path_exists
 from starmart.sources.tables import read_source
@@ -129,8 +129,7 @@ def sales_product_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     A range join: equal product number, order date within the version's
     validity range, so each line matches at most one version.
     """
-    sales = (silver_frame(spark, source_dir, "crm_sales_details")
-             .withColumn("order_dt", parse_day_first(F.col("order_date"))).alias("s"))
+    sales = dated_sales_frame(spark, source_dir).alias("s")
     ranges = version_ranges(dated_versions(spark, source_dir)).alias("v")
     cond = ((F.col("s.product_number") == F.col("v.product_number"))
             & (F.col("s.order_dt") >= F.col("v.valid_from"))

@@ -18,8 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_day_first
-from starmart.plans.silver import silver_frame
+from starmart.plans.silver import dated_sales_frame, silver_frame
 from starmart.plans.star import current_products
 
 SEGMENT_FEATURES = ("recency_days", "frequency", "monetary", "categories", "avg_order_value")
@@ -27,12 +26,11 @@ SEGMENT_FEATURES = ("recency_days", "frequency", "monetary", "categories", "avg_
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: recency, order count, spend, category breadth, average order value."""
-    sales = silver_frame(spark, source_dir, "crm_sales_details").alias("s")
+    sales = dated_sales_frame(spark, source_dir).alias("s")
     products = current_products(spark, source_dir).select("product_number", "category").alias("p")
     lines = (sales.join(products, F.col("s.product_number") == F.col("p.product_number"), "left")
              .select("s.customer_id", "s.order_number", "s.sales_amount",
-                     F.coalesce("p.category", F.lit("n/a")).alias("category"),
-                     parse_day_first(F.col("s.order_date")).alias("order_dt")))
+                     F.coalesce("p.category", F.lit("n/a")).alias("category"), "s.order_dt"))
     as_of = F.date_add(lines.select(F.max("order_dt")).scalar(), 1)
     per_customer = lines.groupBy("customer_id").agg(
         F.max("order_dt").alias("last_order"),
@@ -62,11 +60,11 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4, seed: in
 
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per (category, month) of readable order dates (NULL amounts as 0)."""
-    sales = silver_frame(spark, source_dir, "crm_sales_details").alias("s")
+    sales = dated_sales_frame(spark, source_dir).alias("s")
     products = current_products(spark, source_dir).select("product_number", "category").alias("p")
     lines = (sales.join(products, F.col("s.product_number") == F.col("p.product_number"), "left")
              .select(F.coalesce("p.category", F.lit("n/a")).alias("category"),
-                     F.trunc(parse_day_first(F.col("s.order_date")), "month").alias("month"),
+                     F.trunc(F.col("s.order_dt"), "month").alias("month"),
                      F.coalesce("s.sales_amount", F.lit(0)).alias("amount"))
              .where(F.col("month").isNotNull()))
     return lines.groupBy("category", "month").agg(F.sum("amount").cast("double").alias("revenue"))

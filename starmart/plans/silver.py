@@ -104,6 +104,19 @@ def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return rename_columns(df, SALES_NAMES).select(*SALES_NAMES.values(), *carry)
 
 
+SALES_DATES = {"order_dt": "sls_order_dt", "ship_dt": "sls_ship_dt", "due_dt": "sls_due_dt"}
+
+
+def clean_sales_dated(raw: DataFrame) -> DataFrame:
+    """Silver sales lines plus the three dates as DATE columns (order_dt, ship_dt, due_dt).
+
+    The dates are computed once from the compact integers; the silver text
+    columns are rendered from the same values.
+    """
+    dated = raw.withColumns({out: parse_compact_date(F.col(src)) for out, src in SALES_DATES.items()})
+    return clean_sales(dated, carry=tuple(SALES_DATES))
+
+
 def clean_demographics(raw: DataFrame) -> DataFrame:
     """ERP demographics: strip one leading ``NAS``, day-first birth date, decode gender.
 
@@ -154,6 +167,11 @@ def silver_frame(spark: SparkSession, source_dir: str, source: str) -> DataFrame
     return CLEANERS[source](read_source(spark, source_dir, source))
 
 
+def dated_sales_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales lines of a source table with DATE columns (nothing written)."""
+    return clean_sales_dated(read_source(spark, source_dir, "crm_sales_details"))
+
+
 def publish_silver(spark: SparkSession, source_dir: str, source: str,
                    warehouse: Warehouse | None = None) -> DataFrame:
     """Cleanse one source table, overwrite its silver table, return it as saved."""

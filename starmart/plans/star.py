@@ -31,7 +31,7 @@ from starmart.plans.gold import (
     CUSTOMER_KEY_ORDER, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, PRODUCT_KEY_ORDER,
     customer_attributes, customer_dimension, product_attributes, product_dimension,
 )
-from starmart.plans.silver import silver_frame
+from starmart.plans.silver import dated_sales_frame, silver_frame
 
 STAR_COLUMNS = ("order_number", "product_number", "customer_id", "order_date", "sales_amount",
                 "quantity", "price", "category", "product_line", "country")
@@ -117,7 +117,13 @@ def customer_dimension_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Resolve silver sales lines to one product version and one customer each."""
+    """Resolve silver sales lines to one product version and one customer each.
+
+    ``sales`` may carry the order date as a DATE column ``order_dt``;
+    otherwise the day-first text is read back.
+    """
+    order_dt = (F.col("s.order_dt") if "order_dt" in sales.columns
+                else parse_day_first(F.col("s.order_date")))
     s = sales.alias("s")
     p = products.select("product_number", "category", "product_line").alias("p")
     c = customers.select("customer_id", "country").alias("c")
@@ -125,7 +131,7 @@ def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
                .join(c, F.col("s.customer_id") == F.col("c.customer_id"), "left"))
     return joined.select(
         F.col("s.order_number"), F.col("s.product_number"), F.col("s.customer_id"),
-        parse_day_first(F.col("s.order_date")).alias("order_date"),
+        order_dt.alias("order_date"),
         F.col("s.sales_amount"), F.col("s.quantity"), F.col("s.price"),
         F.coalesce(F.col("p.category"), F.lit(UNKNOWN)).alias("category"),
         F.coalesce(F.col("p.product_line"), F.lit(UNKNOWN)).alias("product_line"),
@@ -135,6 +141,6 @@ def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 def current_star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every silver sales line with its current product and de-duplicated customer."""
-    return star_sales(silver_frame(spark, source_dir, "crm_sales_details"),
+    return star_sales(dated_sales_frame(spark, source_dir),
                       current_products(spark, source_dir),
                       deduplicated_customers(spark, source_dir))
