@@ -151,3 +151,48 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark):
     got = sorted((((r.order_number, r.product_number), r.sales_amount) for r in once.collect()))
     assert got == [(("SO1", "P1"), 40), (("SO2", "P2"), 20), (("SO3", "P3"), 5)]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_redelivered_files_match_plain_sets(spark, tables):
+    folder = data_dir(tables)
+    rows = pq.read_table(f"{folder}/sales_extract_lines.parquet").to_pylist()
+    deliveries = collections.defaultdict(lambda: collections.defaultdict(set))
+    for r in rows:
+        deliveries[r["file_name"]][r["received_at"]].add((r["line_no"], r["line"]))
+    expected = {}
+    for name, by_time in deliveries.items():
+        if len(by_time) > 1:
+            sets = list(by_time.values())
+            expected[name] = (len(by_time), min(by_time), max(by_time),
+                              all(s == sets[0] for s in sets))
+    lines = spark.read.parquet(f"{folder}/sales_extract_lines.parquet")
+    got = {r.file_name: (r.deliveries, r.first_received_at, r.last_received_at, r.identical)
+           for r in feed.redelivered(lines).collect()}
+    assert got == expected
+
+
+def test_upsert_over_whole_tables_matches_pandas_merge(spark):
+    import pandas as pd
+
+    from starmart.plans.silver import silver_frame
+
+    folder = data_dir("sf0.01")
+    base = silver_frame(spark, folder, "crm_sales_details")
+    lines = spark.read.parquet(f"{folder}/sales_extract_lines.parquet")
+    feed_rows = feed.latest_feed_rows(feed.parse_lines(lines))
+    merged = feed.merge_sales(base, feed_rows).toPandas()
+    b, f = base.toPandas(), feed_rows.toPandas()
+    keys = ["order_number", "product_number"]
+    assert not f.duplicated(keys).any()
+    kept = b.merge(f[keys], on=keys, how="left", indicator=True)
+    kept = kept[kept["_merge"] == "left_only"].drop(columns="_merge")
+    expected = pd.concat([kept, f[b.columns]], ignore_index=True)
+    assert len(merged) == len(expected)
+    assert rows_of(merged) == rows_of(expected)
+
+
+def rows_of(frame):
+    """Rows of a pandas frame as sorted text, NULLs made uniform."""
+    clean = frame.astype(object).where(frame.notna(), None)
+    return sorted(map(repr, clean.itertuples(index=False, name=None)))
