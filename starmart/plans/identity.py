@@ -53,7 +53,7 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
              .unionByName(sales_nodes).where(F.col("node").isNotNull()))
     labels = connected_components(complete, loose)
     return labels.select(F.substring_index("node", ":", 1).alias("kind"),
-                         F.expr("substr(node, instr(node, ':') + 1)").alias("value"),
+                         F.substr(F.col("node"), F.instr(F.col("node"), ":") + 1).alias("value"),
                          F.col("component"))
 
 
@@ -104,7 +104,7 @@ def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     edges = keys.select(F.concat(F.lit("c:"), "customer_key").alias("src"),
                         F.concat(F.lit("k:"), "match_key").alias("dst"))
     labels = connected_components(edges).where(F.col("node").startswith("c:"))
-    members = labels.select(F.expr("substr(node, 3)").alias("customer_key"),
+    members = labels.select(F.substr(F.col("node"), F.lit(3)).alias("customer_key"),
                             F.col("component").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     summary = (profiles.groupBy("customer_key")

@@ -62,7 +62,7 @@ def _latest_profile_order(keyed: bool) -> Column:
 
 def reduce_to_current(products: DataFrame) -> DataFrame:
     """One row per product number: the current version (see module docstring)."""
-    cols = [c for c in products.columns]
+    cols = list(products.columns)
     return (products.groupBy("product_number")
             .agg(F.max_by(_struct(cols), _latest_version_order("product_key" in cols)).alias("r"))
             .select(*[F.col(f"r.{c}") for c in cols]))
@@ -70,7 +70,7 @@ def reduce_to_current(products: DataFrame) -> DataFrame:
 
 def reduce_to_latest_profile(customers: DataFrame) -> DataFrame:
     """One row per integer customer id: the most recently created profile."""
-    cols = [c for c in customers.columns]
+    cols = list(customers.columns)
     numeric = customers.withColumn("__id", integer_value(F.col("customer_id")))
     return (numeric.where(F.col("__id").isNotNull()).groupBy("__id")
             .agg(F.min_by(_struct(cols), _latest_profile_order("customer_key" in cols)).alias("r"))
