@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.surrogate import sort_order
+from starmart.operators.surrogate import range_partitioned, sort_order
 from starmart.session import checkpoint_root
 
 _SLICE = "__slice"
@@ -69,10 +69,8 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     following = dict(following or {})
     keys = list(partition_by)
     order = sort_order(order_by)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    staged = (df.repartitionByRange(n_parts, *sort_order(keys), *order)
-                .withColumn(_SLICE, F.spark_partition_id()))
+    staged = (range_partitioned(df, [*sort_order(keys), *order], partitions)
+              .withColumn(_SLICE, F.spark_partition_id()))
     staged = staged.checkpoint(eager=True)
 
     w = Window.partitionBy(*[_c(k) for k in keys], _c(_SLICE)).orderBy(*order)

@@ -32,24 +32,36 @@ def sort_order(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(f"`{c}`").asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
+def range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``.
+
+    Without an explicit count the shuffle starts from the session's
+    partition count and adaptive execution merges adjacent small ranges,
+    which keeps the order intact.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
+
+
 def with_dense_key(df: DataFrame, name: str, order_by: Sequence[str | Column], *,
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` (BIGINT) numbering rows 1..N without gaps in ``order_by`` order.
 
     Rows equal in every ordering column are numbered in an arbitrary order;
     pass every output column to make the numbering repeatable.  The result
-    has the input columns followed by ``name``.
+    has the input columns followed by ``name``.  ``partitions`` fixes the
+    number of ranges; by default adaptive execution sizes them.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     order = sort_order(order_by)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n_parts, *order)
+    staged = (range_partitioned(df, order, partitions)
                 .sortWithinPartitions(*order)
                 .withColumn(_ROW_ID, F.monotonically_increasing_id()))
     staged = staged.checkpoint(eager=True)
     part = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS)
-    # One small row per non-empty partition: at most n_parts values reach the driver.
+    # One small row per non-empty range partition reaches the driver: bounded by the partition count.
     counts = dict(staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
     for p in range(max(counts) + 1 if counts else 0):
