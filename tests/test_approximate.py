@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import analytics
@@ -11,8 +12,9 @@ from starmart.plans.star import current_star_sales
 from tests.conftest import data_dir
 
 
-def test_distinct_customers_within_five_percent_and_exact_when_small(spark):
-    src = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distinct_customers_within_five_percent_and_exact_when_small(spark, tables):
+    src = data_dir(tables)
     approx = {r.month: r.customers_estimate
               for r in analytics.approx_distinct_customers_monthly(spark, src).collect()}
     sales = analytics.dated_sales(spark, src).where(F.col("order_dt").isNotNull())
@@ -25,8 +27,9 @@ def test_distinct_customers_within_five_percent_and_exact_when_small(spark):
         assert abs(approx[month] - n) <= 0.05 * n
 
 
-def test_price_quantiles_rank_within_one_percent(spark):
-    src = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_price_quantiles_rank_within_one_percent(spark, tables):
+    src = data_dir(tables)
     star = current_star_sales(spark, src).where(F.col("price").isNotNull())
     prices = {}
     for r in star.select("product_line", "price").collect():
@@ -42,8 +45,9 @@ def test_price_quantiles_rank_within_one_percent(spark):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-def test_heavy_hitters_meet_thresholds(spark):
-    src = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_heavy_hitters_meet_thresholds(spark, tables):
+    src = data_dir(tables)
     sales = analytics.silver_frame(spark, src, "crm_sales_details")
     n = sales.count()
     exact = {r.product_number: r.c for r in sales.groupBy("product_number")
