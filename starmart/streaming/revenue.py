@@ -27,6 +27,7 @@ from starmart.sources.markers import path_exists
 
 DELTA_SCHEMA = "order_day INT, d_lines BIGINT, d_revenue BIGINT, d_amounts BIGINT"
 STATE_SCHEMA = "order_day INT, amount BIGINT, version STRING"
+SNAPSHOT_SCHEMA = "order_day INT, lines BIGINT, revenue BIGINT, amounts BIGINT"
 BATCH = "batch_id"
 
 
@@ -87,8 +88,14 @@ class DailyTotalsSink:
         self.out = out_dir
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The snapshot of the batch before ``batch_id`` (one row per day)."""
+        if batch_id > 0:
+            last = os.path.join(self.out, f"{BATCH}={batch_id - 1}")
+            if path_exists(spark, last):
+                return spark.read.schema(SNAPSHOT_SCHEMA).parquet(last)
         if not path_exists(spark, self.out):
             return None
+        # Fallback when batch ids were skipped: the newest earlier snapshot.
         snaps = spark.read.parquet(self.out).where(F.col(BATCH) < batch_id)
         last = snaps.select(F.max(BATCH)).first()[0]
         if last is None:
