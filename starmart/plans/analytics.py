@@ -32,14 +32,19 @@ def product_count_by_category_line(spark: SparkSession, source_dir: str) -> Data
             .agg(F.count(F.lit(1)).alias("product_count")))
 
 
-def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines, revenue and units per (country, category) over the star."""
-    return (current_star_sales(spark, source_dir).groupBy("country", "category")
+def country_category_sales(star: DataFrame) -> DataFrame:
+    """Lines, revenue and units per (country, category) of star rows."""
+    return (star.groupBy("country", "category")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("sales_amount").cast("bigint").alias("revenue"),
                  F.sum("quantity").cast("bigint").alias("units")))
 
 
+def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, revenue and units per (country, category) over the star."""
+    return country_category_sales(current_star_sales(spark, source_dir))
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, distinct orders, revenue and units per month of a readable order date."""
     sales = dated_sales(spark, source_dir).where(F.col("order_dt").isNotNull())
@@ -62,18 +67,23 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -
     return top.select(rank.alias("rank"), "product_number", "revenue", "lines")
 
 
-def top_customers_per_country(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` highest-revenue customers of each country (ties by customer id)."""
-    per_customer = (current_star_sales(spark, source_dir).groupBy("country", "customer_id")
+def top_customers(star: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` highest-revenue customers of each country in star rows."""
+    per_customer = (star.groupBy("country", "customer_id")
                     .agg(_sum_or_zero(F.col("sales_amount")).alias("revenue")))
     w = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
     return (per_customer.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("country", "rank", "customer_id", "revenue"))
 
 
-def revenue_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each category's revenue and share of the total (NULL amounts count as 0)."""
-    per_category = (current_star_sales(spark, source_dir).groupBy("category")
+def top_customers_per_country(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest-revenue customers of each country (ties by customer id)."""
+    return top_customers(current_star_sales(spark, source_dir), k)
+
+
+def category_revenue_share(star: DataFrame) -> DataFrame:
+    """Each category's revenue in star rows and its share of the total."""
+    per_category = (star.groupBy("category")
                     .agg(_sum_or_zero(F.col("sales_amount")).alias("revenue")))
     # One row per category: a small table, so an unpartitioned total is cheap.
     total = F.sum("revenue").over(Window.partitionBy())
@@ -81,16 +91,22 @@ def revenue_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame
                                (F.col("revenue") / F.nullif(total, F.lit(0))).alias("share"))
 
 
-def yearly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = current_star_sales(spark, source_dir).where(F.col("order_date").isNotNull())
-    return (star.groupBy("category", F.year("order_date").alias("order_year"))
+def revenue_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's revenue and share of the total (NULL amounts count as 0)."""
+    return category_revenue_share(current_star_sales(spark, source_dir))
+
+
+def yearly_category_revenue(star: DataFrame) -> DataFrame:
+    """Revenue per (category, order year) of dated star rows (NULL amounts as 0)."""
+    dated = star.where(F.col("order_date").isNotNull())
+    return (dated.groupBy("category", F.year("order_date").alias("order_year"))
             .agg(_sum_or_zero(F.col("sales_amount")).alias("revenue")))
 
 
-def yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per (category, year) against the same category's previous year."""
-    cur = yearly_category_revenue(spark, source_dir).alias("cur")
-    prev = yearly_category_revenue(spark, source_dir).alias("prev")
+def category_growth(star: DataFrame) -> DataFrame:
+    """Revenue per (category, year) of star rows against the category's previous year."""
+    yearly = yearly_category_revenue(star)
+    cur, prev = yearly.alias("cur"), yearly.alias("prev")
     joined = cur.join(prev, (F.col("cur.category") == F.col("prev.category"))
                       & (F.col("cur.order_year") - 1 == F.col("prev.order_year")), "left")
     growth = (F.col("cur.revenue") - F.col("prev.revenue")) / F.nullif(F.col("prev.revenue"), F.lit(0))
@@ -101,6 +117,11 @@ def yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
                          growth.alias("growth"))
 
 
+def yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per (category, year) against the same category's previous year."""
+    return category_growth(current_star_sales(spark, source_dir))
+
+
 def moving_avg_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-month moving average over a gap-free calendar of months."""
     monthly = monthly_revenue(spark, source_dir).select("month", "revenue")
@@ -114,26 +135,34 @@ def moving_avg_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return filled.select("month", "revenue", F.avg("revenue").over(w).alias("moving_avg"))
 
 
-def revenue_rollup_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and lines rolled up from (country, category, year) to the grand total."""
-    star = (current_star_sales(spark, source_dir).where(F.col("order_date").isNotNull())
-            .withColumn("order_year", F.year("order_date")))
+def revenue_rollup(star: DataFrame) -> DataFrame:
+    """Revenue and lines of dated star rows rolled up from (country, category, year)."""
+    dated = (star.where(F.col("order_date").isNotNull())
+             .withColumn("order_year", F.year("order_date")))
     level = (F.grouping("country") + F.grouping("category") + F.grouping("order_year")).cast("int")
-    return (star.rollup("country", "category", "order_year")
+    return (dated.rollup("country", "category", "order_year")
             .agg(level.alias("level"), _sum_or_zero(F.col("sales_amount")).alias("revenue"),
                  F.count(F.lit(1)).alias("lines"))
             .select("country", "category", "order_year", "level", "revenue", "lines"))
 
 
-def quantity_pivot_line_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units per product line with one column per order year 2018..2025."""
-    star = (current_star_sales(spark, source_dir)
-            .withColumn("order_year", F.year("order_date"))
-            .where(F.col("order_year").isin(*PIVOT_YEARS)))
-    pivoted = (star.groupBy("product_line").pivot("order_year", list(PIVOT_YEARS))
+def revenue_rollup_country_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines rolled up from (country, category, year) to the grand total."""
+    return revenue_rollup(current_star_sales(spark, source_dir))
+
+
+def quantity_by_line_and_year(star: DataFrame, years=PIVOT_YEARS) -> DataFrame:
+    """Units of star rows per product line, one column per order year in ``years``."""
+    dated = (star.withColumn("order_year", F.year("order_date"))
+             .where(F.col("order_year").isin(*years)))
+    pivoted = (dated.groupBy("product_line").pivot("order_year", list(years))
                .agg(F.sum("quantity").cast("bigint")))
-    return pivoted.select("product_line",
-                          *[F.col(str(y)).alias(f"qty_{y}") for y in PIVOT_YEARS])
+    return pivoted.select("product_line", *[F.col(str(y)).alias(f"qty_{y}") for y in years])
+
+
+def quantity_pivot_line_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per product line with one column per order year 2018..2025."""
+    return quantity_by_line_and_year(current_star_sales(spark, source_dir))
 
 
 def lines_with_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,16 +208,21 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str,
                     .alias("customers_estimate")))
 
 
-def approx_price_quantiles_by_line(spark: SparkSession, source_dir: str,
-                                   accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 unit price per product line (rank error 1/accuracy)."""
-    star = current_star_sales(spark, source_dir).where(F.col("price").isNotNull())
+def price_quantiles(star: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50, p90 and p99 unit price per product line of star rows."""
+    priced = star.where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
-    return (star.groupBy("product_line").agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
+    return (priced.groupBy("product_line").agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
             .select("product_line", "lines", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def approx_price_quantiles_by_line(spark: SparkSession, source_dir: str,
+                                   accuracy: int = 10000) -> DataFrame:
+    """Approximate p50, p90 and p99 unit price per product line (rank error 1/accuracy)."""
+    return price_quantiles(current_star_sales(spark, source_dir), accuracy)
+
+
 def heavy_hitter_products(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Products carrying at least ``share`` of all sales lines.
 

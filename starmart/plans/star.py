@@ -32,6 +32,7 @@ from starmart.plans.gold import (
     customer_attributes, customer_dimension, product_attributes, product_dimension,
 )
 from starmart.plans.silver import dated_sales_frame, silver_frame
+from starmart.sources.catalog import Warehouse
 
 STAR_COLUMNS = ("order_number", "product_number", "customer_id", "order_date", "sales_amount",
                 "quantity", "price", "category", "product_line", "country")
@@ -144,3 +145,25 @@ def current_star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_sales(dated_sales_frame(spark, source_dir),
                       current_products(spark, source_dir),
                       deduplicated_customers(spark, source_dir))
+
+
+def sales_star_from_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The star built from the saved silver tables of a warehouse."""
+    def silver(table: str) -> DataFrame:
+        return warehouse.read(spark, "silver", table)
+
+    products = reduce_to_current(product_attributes(silver("crm_products"),
+                                                    silver("erp_product_category")))
+    customers = reduce_to_latest_profile(customer_attributes(
+        silver("crm_customer"), silver("erp_customers"), silver("erp_customer_location")))
+    return star_sales(silver("crm_sales"), products, customers)
+
+
+def publish_sales_star(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Save the star as gold ``sales_star`` once, so reports read it instead of rebuilding it.
+
+    Every report in ``starmart.plans.analytics`` that works on star rows has
+    a function taking the star DataFrame (for example ``country_category_sales``).
+    """
+    warehouse.publish(sales_star_from_warehouse(spark, warehouse), "gold", "sales_star")
+    return warehouse.read(spark, "gold", "sales_star")

@@ -90,3 +90,19 @@ def test_resumed_refresh_matches_uninterrupted(spark, extracts, tmp_path, stop_a
         wh.publish(step.build().limit(2), step.layer, step.table)
     plan.refresh(spark, extracts, wh, resume=True)
     assert snapshot(spark, wh) == expected
+
+
+def test_reports_over_the_saved_star_equal_the_direct_jobs(spark, extracts, tmp_path):
+    from starmart.plans import analytics
+    from starmart.plans.star import publish_sales_star
+
+    wh = Warehouse(str(tmp_path / "wh"), namespace="star_test")
+    plan.refresh(spark, extracts, wh)
+    star = publish_sales_star(spark, wh)
+    src = data_dir("sf0.001")
+    for report, job in ((analytics.country_category_sales, analytics.sales_by_country_category),
+                        (analytics.revenue_rollup, analytics.revenue_rollup_country_category_year),
+                        (analytics.category_growth, analytics.yoy_growth_by_category)):
+        saved = sorted(map(tuple, report(star).collect()), key=repr)
+        direct = sorted(map(tuple, job(spark, src).collect()), key=repr)
+        assert saved == direct
