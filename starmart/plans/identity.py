@@ -90,8 +90,9 @@ def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Profiles sharing a normalised name and birth date, a phonetic surname,
     initial and birth date, or a normalised name, country and birth year are
-    linked; linked profiles form clusters by connected components.  Only
-    clusters with at least two customer keys are reported.
+    linked; linked profiles form clusters by connected components, named by
+    their smallest customer key.  Only clusters with at least two customer
+    keys are reported.
     """
     crm = silver_frame(spark, source_dir, "crm_cust_info").where(F.col("customer_key").isNotNull())
     demo = silver_frame(spark, source_dir, "erp_cust_az12").groupBy("customer_number").agg(
@@ -104,8 +105,10 @@ def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     edges = keys.select(F.concat(F.lit("c:"), "customer_key").alias("src"),
                         F.concat(F.lit("k:"), "match_key").alias("dst"))
     labels = connected_components(edges).where(F.col("node").startswith("c:"))
+    # Customer nodes ("c:...") sort before key nodes ("k:..."), so a cluster's label is its
+    # smallest customer key.
     members = labels.select(F.substr(F.col("node"), F.lit(3)).alias("customer_key"),
-                            F.col("component").alias("cluster"))
+                            F.substr(F.col("component"), F.lit(3)).alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     summary = (profiles.groupBy("customer_key")
                .agg(F.min("customer_id").alias("customer_id"), F.min("first_name").alias("first_name"),

@@ -82,3 +82,4 @@ def test_fuzzy_matching_links_spelling_variants(spark, tmp_path):
     got = identity.fuzzy_customer_matching(spark, str(tmp_path)).collect()
     assert sorted(r.customer_key for r in got) == ["A", "B"]
     assert {r.cluster_size for r in got} == {2}
+    assert {r.cluster for r in got} == {"A"}
