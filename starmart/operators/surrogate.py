@@ -11,6 +11,13 @@ after a lost executor can never see different range bounds.  The
 per-partition row counts (one number per partition, bounded by the partition
 count) give each partition's starting offset, applied as a literal array:
 no join and no single-partition exchange.
+
+Identical rows cannot be told apart by their values, so a large group of
+copies would land in one range partition.  Unless the caller knows the rows
+are distinct, copies are first counted (a grouped count, pre-aggregated per
+task) and re-expanded with a copy index that joins the ordering; very large
+counts are expanded in chunks spread over tasks.  The copy index depends
+only on the counts, so recomputation always gives the same rows.
 """
 
 from __future__ import annotations
@@ -23,6 +30,9 @@ from pyspark.sql import functions as F
 from starmart.session import checkpoint_root
 
 _ROW_ID = "__row_id"
+_COPIES = "__copies"
+_CHUNK = "__chunk"
+_COPY = "__copy"
 _PART = "__part"
 _LOCAL_BITS = 33
 
@@ -44,19 +54,45 @@ def range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int |
     return df.repartitionByRange(*order)
 
 
+def with_copy_index(df: DataFrame, chunk_rows: int = 100_000,
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``__copy``: 0..c-1 over each group of c identical rows, without moving a group to one task."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    chunks = counted.withColumn(
+        _CHUNK, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_COPIES) - 1,
+                                     F.lit(chunk_rows).cast("bigint"))))
+    small = chunks.where(F.col(_COPIES) <= chunk_rows)
+    big = chunks.where(F.col(_COPIES) > chunk_rows)
+    # Only the chunk descriptors of very large groups are shuffled, one per chunk.
+    big = (big.repartition(partitions, _CHUNK, *cols) if partitions
+           else big.repartition(_CHUNK, *cols))
+    last = F.least(F.col(_CHUNK) + chunk_rows, F.col(_COPIES)) - 1
+    return (small.unionByName(big)
+            .withColumn(_COPY, F.explode(F.sequence(F.col(_CHUNK), last)))
+            .drop(_CHUNK, _COPIES))
+
+
 def with_dense_key(df: DataFrame, name: str, order_by: Sequence[str | Column], *,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, distinct_rows: bool = False,
+                   chunk_rows: int = 100_000) -> DataFrame:
     """Add ``name`` (BIGINT) numbering rows 1..N without gaps in ``order_by`` order.
 
     Rows equal in every ordering column are numbered in an arbitrary order;
     pass every output column to make the numbering repeatable.  The result
     has the input columns followed by ``name``.  ``partitions`` fixes the
-    number of ranges; by default adaptive execution sizes them.
+    number of ranges; by default adaptive execution sizes them.  Pass
+    ``distinct_rows=True`` when no two rows are identical, to skip counting
+    copies; ``chunk_rows`` is the largest group of copies expanded by one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     order = sort_order(order_by)
-    staged = (range_partitioned(df, order, partitions)
+    source = df
+    if not distinct_rows:
+        source = with_copy_index(df, chunk_rows=chunk_rows, partitions=partitions)
+        order = [*order, F.col(_COPY).asc()]
+    staged = (range_partitioned(source, order, partitions)
                 .sortWithinPartitions(*order)
                 .withColumn(_ROW_ID, F.monotonically_increasing_id()))
     staged = staged.checkpoint(eager=True)

@@ -73,9 +73,10 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
                     .agg(F.max("order_date").alias("last_order"),
                          F.count(F.lit(1)).alias("frequency"),
                          F.sum("order_revenue").cast("bigint").alias("monetary")))
-    ranked = with_dense_key(per_customer, "__r", ["last_order", "customer_id"])
-    ranked = with_dense_key(ranked, "__f", ["frequency", "customer_id"])
-    ranked = with_dense_key(ranked, "__m", ["monetary", "customer_id"])
+    # One row per customer: the rows are distinct.
+    ranked = with_dense_key(per_customer, "__r", ["last_order", "customer_id"], distinct_rows=True)
+    ranked = with_dense_key(ranked, "__f", ["frequency", "customer_id"], distinct_rows=True)
+    ranked = with_dense_key(ranked, "__m", ["monetary", "customer_id"], distinct_rows=True)
     as_of = F.date_add(ranked.select(F.max("last_order")).scalar(), 1)
     total = ranked.select(F.count(F.lit(1))).scalar()
     return ranked.select("customer_id", F.datediff(as_of, F.col("last_order")).alias("recency_days"),

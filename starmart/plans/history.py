@@ -67,7 +67,7 @@ def assign_stable_keys(old_map: DataFrame, new_products: DataFrame) -> DataFrame
         "product_id", "product_key", F.lit(False).alias("is_new"))
     fresh = ids.join(known, "product_id", "left_anti")
     top = old_map.select(F.coalesce(F.max("product_key"), F.lit(0))).scalar()
-    numbered = with_dense_key(fresh, "__n", ["start", "product_id"])
+    numbered = with_dense_key(fresh, "__n", ["start", "product_id"], distinct_rows=True)
     added = numbered.select("product_id", (top + F.col("__n")).cast("bigint").alias("product_key"),
                             F.lit(True).alias("is_new"))
     return kept.unionByName(added)

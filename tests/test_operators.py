@@ -115,3 +115,21 @@ def test_key_map_keeps_known_keys_and_appends_new_ones(spark, tmp_path):
     assert again == {"p1": (2, False), "p3": (3, False), "p4": (4, False)}
     saved = {r.product_id: r.product_key for r in wh.read(spark, "gold", KEY_MAP_TABLE).collect()}
     assert saved == {"p1": 2, "p2": 1, "p3": 3, "p4": 4}
+
+
+def test_dense_key_splits_a_hot_group_of_copies(spark):
+    from starmart.operators.surrogate import with_copy_index
+
+    # A third of the rows are one repeated row; a few other rows repeat too.
+    rows = [("same", 1)] * 900 + [(f"r{i % 400}", i % 7) for i in range(1800)]
+    df = spark.createDataFrame(rows, "s string, n int")
+    copies = with_copy_index(df, chunk_rows=100, partitions=5)
+    per_group = {}
+    for r in copies.collect():
+        per_group.setdefault((r.s, r.n), []).append(r["__copy"])
+    assert all(sorted(v) == list(range(len(v))) for v in per_group.values())
+    assert len(per_group[("same", 1)]) == 900
+    keyed = with_dense_key(df, "key", ["s", "n"], partitions=5, chunk_rows=100)
+    assert sorted(r.key for r in keyed.collect()) == list(range(1, len(rows) + 1))
+    expected = df.withColumn("key", F.row_number().over(Window.orderBy("s", "n")))
+    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, expected.collect()))
