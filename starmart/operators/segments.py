@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.surrogate import range_partitioned, sort_order
+from starmart.operators.surrogate import _COPY, range_partitioned, sort_order, with_copy_index
 from starmart.session import checkpoint_root
 
 _SLICE = "__slice"
@@ -48,7 +48,8 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
                      previous: Mapping[str, str] | None = None,
                      following: Mapping[str, str] | None = None,
                      is_last: str | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None,
+                     distinct_rows: bool = False) -> DataFrame:
     """Add per-segment ordered results to ``df``.
 
     ``partition_by`` names the segment columns (NULL is a segment of its
@@ -61,6 +62,10 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     * ``previous`` / ``following``: ``{output: column}`` value of the row
       before / after in the segment, NULL at the edge;
     * ``is_last``: true on the last row of the segment.
+
+    A large group of identical rows is split like any other slice: unless
+    ``distinct_rows`` says there are none, copies get a copy index (see
+    ``with_copy_index``) that ends the ordering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -69,7 +74,11 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     following = dict(following or {})
     keys = list(partition_by)
     order = sort_order(order_by)
-    staged = (range_partitioned(df, [*sort_order(keys), *order], partitions)
+    source = df
+    if not distinct_rows:
+        source = with_copy_index(df, partitions=partitions)
+        order = [*order, F.col(_COPY).asc()]
+    staged = (range_partitioned(source, [*sort_order(keys), *order], partitions)
               .withColumn(_SLICE, F.spark_partition_id()))
     staged = staged.checkpoint(eager=True)
 
@@ -84,7 +93,10 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
         local_cols[f"__next_{out}"] = F.lead(_c(src)).over(w)
     local = staged.withColumns(local_cols)
 
-    order_struct = F.struct(*[c if isinstance(c, Column) else _c(c) for c in order_by])
+    order_cols = [c if isinstance(c, Column) else _c(c) for c in order_by]
+    if not distinct_rows:
+        order_cols.append(F.col(_COPY))
+    order_struct = F.struct(*order_cols)
     aggs = [F.count(F.lit(1)).alias(_ROWS)]
     for out, src in running_sums.items():
         aggs.append(F.coalesce(F.sum(_c(src)), F.lit(0)).alias(f"__total_{out}"))

@@ -37,8 +37,10 @@ def customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's position in its customer's history and days since the previous one."""
     orders = customer_orders(spark, source_dir).drop("order_revenue")
+    # One row per (customer, order): the rows are distinct.
     seq = segmented_window(orders, ["customer_id"], ["order_date", "order_number"],
-                           row_number="order_seq", previous={"prev_date": "order_date"})
+                           row_number="order_seq", previous={"prev_date": "order_date"},
+                           distinct_rows=True)
     return seq.select("customer_id", "order_number", "order_date", "order_seq",
                       F.datediff("order_date", "prev_date").alias("gap_days"))
 
@@ -47,7 +49,7 @@ def customer_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative revenue of each customer over their orders in date order."""
     orders = customer_orders(spark, source_dir)
     run = segmented_window(orders, ["customer_id"], ["order_date", "order_number"],
-                           running_sums={"running_revenue": "order_revenue"})
+                           running_sums={"running_revenue": "order_revenue"}, distinct_rows=True)
     return run.select("customer_id", "order_number", "order_date", "order_revenue",
                       F.col("running_revenue").cast("bigint").alias("running_revenue"))
 

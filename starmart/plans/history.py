@@ -48,7 +48,8 @@ def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
                 .where(F.col("customer_id").isNotNull()).distinct())
     order = ["create_date", "customer_key", "first_name", "last_name", "marital_status", "gender"]
     ranged = segmented_window(profiles, ["customer_id"], order, row_number="version",
-                              following={"next_from": "create_date"}, is_last="is_current")
+                              following={"next_from": "create_date"}, is_last="is_current",
+                              distinct_rows=True)
     return ranged.select("customer_id", "version", "customer_key", "first_name", "last_name",
                          "marital_status", "gender", F.col("create_date").alias("valid_from"),
                          F.date_sub("next_from", 1).alias("valid_to"), "is_current")
@@ -117,8 +118,9 @@ def version_ranges(versions: DataFrame) -> DataFrame:
     winners = (versions.groupBy("product_number", "valid_from")
                .agg(F.max_by(F.struct("product_id", "product_cost", "category_id"),
                              F.struct("id_value", "product_id")).alias("v")))
+    # One winner per (product_number, valid_from): the rows are distinct.
     ranged = segmented_window(winners, ["product_number"], ["valid_from"],
-                              following={"next_from": "valid_from"})
+                              following={"next_from": "valid_from"}, distinct_rows=True)
     return ranged.select("product_number", "valid_from", "next_from", "v.product_id",
                          "v.product_cost", "v.category_id")
 
