@@ -58,23 +58,3 @@ SELECT CAST(year(d) AS INTEGER) AS order_year, CAST(month(d) AS INTEGER) AS orde
 FROM (SELECT CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS d FROM ({FACT_SALES_SQL}) f) t
 GROUP BY 1, 2
 """
-
-BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
-    for t in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-              "erp_loc_a101", "erp_px_cat_g1v2"))
-
-_SILVER_NAMES = (("crm_cust_info", "crm_customer", "SILVER_CUSTOMERS_SQL"),
-                 ("crm_prd_info", "crm_products", "SILVER_PRODUCTS_SQL"),
-                 ("crm_sales_details", "crm_sales", "SILVER_SALES_SQL"),
-                 ("erp_cust_az12", "erp_customers", "SILVER_DEMOGRAPHICS_SQL"),
-                 ("erp_loc_a101", "erp_customer_location", "SILVER_LOCATIONS_SQL"),
-                 ("erp_px_cat_g1v2", "erp_product_category", "SILVER_CATEGORIES_SQL"))
-
-WAREHOUSE_TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
-    [f"SELECT 'bronze' AS layer, '{src}' AS table_name, count(*) AS row_count FROM {src}"
-     for src, _, _ in _SILVER_NAMES]
-    + [f"SELECT 'silver', '{table}', count(*) FROM {src}" for src, table, _ in _SILVER_NAMES]
-    + [f"SELECT 'gold', 'dim_customer', count(*) FROM ({DIM_CUSTOMER_SQL}) c",
-       f"SELECT 'gold', 'dim_products', count(*) FROM ({DIM_PRODUCTS_SQL}) p",
-       f"SELECT 'gold', 'fact_sales', count(*) FROM ({FACT_SALES_SQL}) f"])

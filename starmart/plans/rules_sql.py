@@ -92,11 +92,4 @@ FROM ({SILVER_SALES_SQL}) s
 LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON s.customer_id = {integer_text('c.customer_id')}
 """
 
-CSV_SALES_SCAN_SQL = "SELECT * FROM crm_sales_details"
-
-CSV_TEXT_SCAN_SQL = "SELECT " + ", ".join(
-    f"NULLIF({c}, '') AS {c}" for c in ("cst_id", "cst_key", "cst_firstname", "cst_lastname",
-                                        "cst_marital_status", "cst_gndr", "cst_create_date")
-) + " FROM crm_cust_info"
-
 PUBLISHED_CUSTOMERS_SQL = SILVER_CUSTOMERS_SQL
