@@ -57,9 +57,14 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
                          F.col("component"))
 
 
+# Accented lower-case letters and the plain letters they fold to, position by position.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿšžčćđłńśź"
+PLAIN = "aaaaaaceeeeiiiinoooooouuuuyyszccdlnsz"
+
+
 def _letters(c: Column) -> Column:
-    """Lower-case letters only (spaces, digits and punctuation removed)."""
-    return F.regexp_replace(F.lower(c), r"[^\p{L}]", "")
+    """Lower-case letters only, accents folded (spaces, digits and punctuation removed)."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}]", "")
 
 
 def match_keys(customers: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:

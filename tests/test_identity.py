@@ -67,7 +67,7 @@ def test_fuzzy_matching_links_spelling_variants(spark, tmp_path):
     # Made-up customers: keys A and B are one person written two ways, C is someone else.
     crm = spark.createDataFrame(
         [("1", "A", "Anna", "Berg", "S", "F", "2020-01-01"),
-         ("2", "B", " anna", "BERG ", "S", "F", "2021-01-01"),
+         ("2", "B", " anna", "BÉRG ", "S", "F", "2021-01-01"),
          ("3", "C", "Anna", "Bergman", "S", "F", "2020-01-01"),
          ("4", "D", None, "Berg", "S", "F", "2020-01-01")],
         "cst_id string, cst_key string, cst_firstname string, cst_lastname string, "
