@@ -26,6 +26,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--format", default="parquet")
     refresh.add_argument("--resume", action="store_true", help="keep tables completed from the same inputs")
     refresh.add_argument("--parallelism", type=int, default=4)
+    refresh.add_argument("--product-buckets", type=int, default=None,
+                         help="store silver sales and the product dimension in this many "
+                              "buckets of product number")
     stream = sub.add_parser("feed-stream", help="ingest delivered delta-feed files continuously")
     stream.add_argument("--arrivals", required=True)
     stream.add_argument("--out", required=True)
@@ -38,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         wh = Warehouse(args.warehouse, namespace=args.namespace, format=args.format)
         warehouse.run_refresh(spark, args.extracts, wh, resume=args.resume,
-                              parallelism=args.parallelism)
+                              parallelism=args.parallelism, product_buckets=args.product_buckets)
         warehouse.table_counts(spark, wh).orderBy("layer", "table_name").show(truncate=False)
     else:
         query = ingest.start_ingest(spark, args.arrivals, args.out, args.checkpoint,

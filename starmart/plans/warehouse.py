@@ -42,11 +42,19 @@ class Step:
     inputs: tuple[tuple[str, str], ...]
     build: Callable[[], DataFrame]
     source_path: str | None = None
+    bucket_by: tuple[int, str] | None = None
 
 
 def refresh_steps(spark: SparkSession, source_root: str, warehouse: Warehouse,
-                  sources: Sequence[SourceSpec] = SOURCES) -> list[Step]:
-    """The fifteen table writes of a refresh, in dependency order."""
+                  sources: Sequence[SourceSpec] = SOURCES,
+                  product_buckets: int | None = None) -> list[Step]:
+    """The fifteen table writes of a refresh, in dependency order.
+
+    With ``product_buckets`` silver sales and the product dimension are
+    stored bucketed by product number, so the fact's largest join reads
+    both sides without shuffling the sales lines.
+    """
+    by_product = (product_buckets, "product_number") if product_buckets else None
     wh = warehouse
     steps: list[Step] = []
     for spec in sources:
@@ -55,7 +63,8 @@ def refresh_steps(spark: SparkSession, source_root: str, warehouse: Warehouse,
                           os.path.join(source_root, spec.path)))
     for source, table in SILVER_TABLES.items():
         steps.append(Step("silver", table, (("bronze", source),),
-                          (lambda s=source: CLEANERS[s](wh.read(spark, "bronze", s)))))
+                          (lambda s=source: CLEANERS[s](wh.read(spark, "bronze", s))),
+                          bucket_by=by_product if source == "crm_sales_details" else None))
 
     def silver(source: str) -> DataFrame:
         return wh.read(spark, "silver", SILVER_TABLES[source])
@@ -67,7 +76,8 @@ def refresh_steps(spark: SparkSession, source_root: str, warehouse: Warehouse,
                                                  silver("erp_loc_a101"))))
     steps.append(Step("gold", "dim_products",
                       tuple(("silver", SILVER_TABLES[s]) for s in ("crm_prd_info", "erp_px_cat_g1v2")),
-                      lambda: product_dimension(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))))
+                      lambda: product_dimension(silver("crm_prd_info"), silver("erp_px_cat_g1v2")),
+                      bucket_by=by_product))
     steps.append(Step("gold", "fact_sales",
                       (("silver", SILVER_TABLES["crm_sales_details"]), ("gold", "dim_products"),
                        ("gold", "dim_customer")),
@@ -98,7 +108,8 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
                 resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
                 layers: Sequence[str] = ("bronze", "silver", "gold"),
                 after_write: Callable[[str, str], None] | None = None,
-                parallelism: int = 4) -> list[tuple[str, str]]:
+                parallelism: int = 4,
+                product_buckets: int | None = None) -> list[tuple[str, str]]:
     """Write the warehouse tables; return the (layer, table) pairs written.
 
     Independent tables of one dependency level are written by up to
@@ -106,7 +117,8 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
     when its marker says it was completed from the same inputs.
     ``after_write`` is called after each table write.
     """
-    steps = [s for s in refresh_steps(spark, source_root, warehouse, sources) if s.layer in layers]
+    steps = [s for s in refresh_steps(spark, source_root, warehouse, sources, product_buckets)
+             if s.layer in layers]
     fingerprints: dict[tuple[str, str], str] = {}
     written: list[tuple[str, str]] = []
     lock = threading.Lock()
@@ -118,7 +130,7 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
             warehouse.register(spark, step.layer, step.table)
             return
         write_marker(spark, marker_path, "writing", fp)
-        warehouse.publish(step.build(), step.layer, step.table)
+        warehouse.publish(step.build(), step.layer, step.table, bucket_by=step.bucket_by)
         write_marker(spark, marker_path, "done", fp)
         with lock:
             written.append((step.layer, step.table))
@@ -132,7 +144,7 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
             else:
                 upstream = "|".join(fingerprints[i] for i in step.inputs)
             fingerprints[(step.layer, step.table)] = digest(RULES_VERSION, step.layer, step.table,
-                                                            upstream)
+                                                            repr(step.bucket_by), upstream)
         if parallelism <= 1 or len(level) == 1:
             for step in level:
                 run_step(step)
@@ -173,8 +185,8 @@ def table_counts_of(spark: SparkSession, warehouse: Warehouse,
 
 def refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
             resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
-            parallelism: int = 4) -> DataFrame:
+            parallelism: int = 4, product_buckets: int | None = None) -> DataFrame:
     """Rebuild (or, with ``resume``, complete) all fifteen tables; return the saved fact."""
     run_refresh(spark, source_root, warehouse, resume=resume, sources=sources,
-                parallelism=parallelism)
+                parallelism=parallelism, product_buckets=product_buckets)
     return warehouse.read(spark, "gold", "fact_sales")

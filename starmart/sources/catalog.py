@@ -45,13 +45,26 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                   f"LOCATION '{os.path.join(self.root, self.namespace, layer)}'")
 
-    def publish(self, df: DataFrame, layer: str, table: str) -> None:
-        """Create or fully replace a table (overwrite of data and schema)."""
+    def publish(self, df: DataFrame, layer: str, table: str,
+                bucket_by: tuple[int, str] | None = None) -> None:
+        """Create or fully replace a table (overwrite of data and schema).
+
+        ``bucket_by=(n, column)`` stores the table in ``n`` hash buckets of
+        ``column`` (sorted within each bucket), so joins on that column with
+        another table bucketed the same way read both sides without a shuffle.
+        The rows are shuffled into their buckets once, here.
+        """
         spark = df.sparkSession
         self.ensure_database(spark, layer)
-        (df.write.format(self.format).mode("overwrite")
-           .option("path", self.location(layer, table))
-           .saveAsTable(self.table_name(layer, table)))
+        writer = df
+        if bucket_by:
+            buckets, column = bucket_by
+            writer = df.repartition(buckets, column)
+        out = (writer.write.format(self.format).mode("overwrite")
+               .option("path", self.location(layer, table)))
+        if bucket_by:
+            out = out.bucketBy(buckets, column).sortBy(column)
+        out.saveAsTable(self.table_name(layer, table))
 
     def register(self, spark: SparkSession, layer: str, table: str) -> None:
         """Register a table written earlier (possibly by another session)."""

@@ -106,3 +106,29 @@ def test_reports_over_the_saved_star_equal_the_direct_jobs(spark, extracts, tmp_
         saved = sorted(map(tuple, report(star).collect()), key=repr)
         direct = sorted(map(tuple, job(spark, src).collect()), key=repr)
         assert saved == direct
+
+
+def test_bucketed_refresh_joins_sales_to_products_without_shuffling_sales(spark, extracts, tmp_path):
+    from starmart.plans.gold import sales_fact
+
+    wh = Warehouse(str(tmp_path / "wh"), namespace="bucket_test")
+    fact = sorted(map(tuple, plan.refresh(spark, extracts, wh, product_buckets=4).collect()), key=repr)
+    plain = Warehouse(str(tmp_path / "plain"), namespace="bucket_plain")
+    assert fact == sorted(map(tuple, plan.refresh(spark, extracts, plain).collect()), key=repr)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        rebuilt = sales_fact(wh.read(spark, "silver", "crm_sales"), wh.read(spark, "gold", "dim_products"),
+                             wh.read(spark, "gold", "dim_customer"))
+        rebuilt.write.format("noop").mode("overwrite").save()
+        plan_text = rebuilt._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan_text
+        assert "hashpartitioning(product_number" not in plan_text
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
