@@ -1,9 +1,9 @@
 """Command line: run the warehouse refresh or the delta-feed stream.
 
     spark-submit --py-files starmart.zip starmart/cli.py refresh \\
-        --extracts s3://bucket/extracts --warehouse s3://bucket/warehouse [--resume]
+        --extracts /shared/extracts --warehouse /shared/warehouse [--resume]
     spark-submit --py-files starmart.zip starmart/cli.py feed-stream \\
-        --arrivals s3://bucket/feed-arrivals --out s3://bucket/feed --checkpoint s3://bucket/ckpt
+        --arrivals /shared/feed-arrivals --out /shared/feed --checkpoint /shared/ckpt
 """
 
 from __future__ import annotations
