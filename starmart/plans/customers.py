@@ -148,3 +148,25 @@ def distinct_products_per_customer(spark: SparkSession, source_dir: str) -> Data
             .agg(F.count_distinct("product_number").alias("products"),
                  F.count_distinct("order_number").alias("orders"),
                  F.count(F.lit(1)).alias("lines")))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Historical value and a simple projected annual value per customer.
+
+    From the customer's orders (as in ``customer_orders``): tenure_days runs
+    from the first to the last order date inclusive; orders_per_year is the
+    order count scaled to 365.25 days of tenure; projected_annual_value is
+    the average order value times orders_per_year.
+    """
+    orders = customer_orders(spark, source_dir)
+    per_customer = orders.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_revenue").cast("bigint").alias("revenue"))
+    tenure = (F.datediff("last_order", "first_order") + 1).alias("tenure_days")
+    staged = per_customer.select("*", tenure)
+    aov = F.col("revenue") / F.col("orders")
+    per_year = F.col("orders") * F.lit(365.25) / F.col("tenure_days")
+    return staged.select("customer_id", "first_order", "last_order", "tenure_days", "orders",
+                         "revenue", aov.alias("avg_order_value"), per_year.alias("orders_per_year"),
+                         (aov * per_year).alias("projected_annual_value"))

@@ -116,3 +116,14 @@ SELECT items, CAST(size AS INTEGER) AS size, orders FROM one
 UNION ALL SELECT items, CAST(size AS INTEGER), orders FROM two
 UNION ALL SELECT items, CAST(size AS INTEGER), orders FROM three
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_id, first_order, last_order, tenure_days, orders, revenue,
+       revenue / orders AS avg_order_value,
+       orders * 365.25 / tenure_days AS orders_per_year,
+       (revenue / orders) * (orders * 365.25 / tenure_days) AS projected_annual_value
+FROM (SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+             CAST(max(order_date) - min(order_date) + 1 AS INTEGER) AS tenure_days,
+             count(*) AS orders, CAST(sum(order_revenue) AS BIGINT) AS revenue
+      FROM ({_ORDERS}) o GROUP BY customer_id) c
+"""

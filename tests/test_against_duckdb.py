@@ -61,6 +61,8 @@ CASES = {
     "cohort_retention": (customers.cohort_retention, customers_sql.COHORT_RETENTION_SQL),
     "revenue_by_age_band": (customers.revenue_by_age_band, customers_sql.REVENUE_BY_AGE_BAND_SQL),
     "repeat_purchase_rate": (customers.repeat_purchase_rate, customers_sql.REPEAT_PURCHASE_RATE_SQL),
+    "customer_lifetime_value": (customers.customer_lifetime_value,
+                                customers_sql.CUSTOMER_LIFETIME_VALUE_SQL),
     "distinct_products_per_customer": (customers.distinct_products_per_customer,
                                        customers_sql.DISTINCT_PRODUCTS_PER_CUSTOMER_SQL),
     "basket_size_distribution": (baskets.basket_size_distribution,
