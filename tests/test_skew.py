@@ -55,3 +55,21 @@ CASES = {
 def test_exact_under_skew(spark, skewed, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, skewed), skewed, sql, rel=1e-6)
+
+
+def test_hot_customer_and_copies_spread_over_several_partitions(spark, skewed):
+    from starmart.operators.surrogate import range_partitioned, sort_order, with_copy_index
+
+    orders = customers.customer_orders(spark, skewed)
+    order = sort_order(["customer_id", "order_date", "order_number"])
+    parts = (range_partitioned(orders, order, 4).withColumn("p", F.spark_partition_id())
+             .where(F.col("customer_id") == 11000).select("p").distinct().count())
+    assert parts >= 2
+
+    crm = read_source(spark, skewed, "crm_cust_info")
+    copied = with_copy_index(crm, chunk_rows=50, partitions=4)
+    by_value = sort_order(list(crm.columns)) + [F.col("__copy")]
+    spread = (range_partitioned(copied, by_value, 4).withColumn("p", F.spark_partition_id())
+              .groupBy(*crm.columns).agg(F.count_distinct("p").alias("parts"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 100).select("parts").first())
+    assert spread is not None and spread.parts >= 2
