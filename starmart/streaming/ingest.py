@@ -106,6 +106,10 @@ def landing_schema() -> str:
     return f"file_name STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, {fields}, {BATCH} INT"
 
 
-def read_landing_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_landing_stream(spark: SparkSession, out_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream (for jobs downstream of the ingest)."""
-    return spark.readStream.schema(landing_schema()).parquet(os.path.join(out_dir, "landing"))
+    reader = spark.readStream.schema(landing_schema())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(os.path.join(out_dir, "landing"))

@@ -123,3 +123,48 @@ def test_revenue_by_day_and_late_lines_equal_batch_results(spark, tmp_path):
     streamed = sorted(map(tuple, spark.read.parquet(str(tmp_path / "late")).collect()))
     assert streamed == sorted(map(tuple, late_lines(landed).collect()))
     assert {r[2] for r in streamed} >= {dt.datetime(2025, 3, 20)}
+
+
+def test_quarantine_holds_the_bad_lines_of_accepted_deliveries(spark, tmp_path):
+    arrivals, out = str(tmp_path / "in"), str(tmp_path / "out")
+    batches = deliveries()
+    for i, rows in enumerate(batches):
+        stage(spark, rows, arrivals, i)
+    ingest.start_ingest(spark, arrivals, out, str(tmp_path / "ck")).awaitTermination()
+    lines = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
+    first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    kept = lines.join(first, ["file_name", "received_at"], "left_semi")
+    expected = sorted(map(tuple, feed.quarantine_lines(kept).collect()))
+    got = sorted(map(tuple, ingest.quarantined_rows(spark, out).collect()))
+    assert got == expected
+    assert {r[-1] for r in got} == {"field_count", "bad_number"}
+
+
+class FailingTotals(revenue.DailyTotalsSink):
+    """Writes the snapshot of batch 1, then fails once before the batch is committed."""
+
+    failed = False
+
+    def __call__(self, deltas, batch_id):
+        super().__call__(deltas, batch_id)
+        if batch_id == 1 and not FailingTotals.failed:
+            FailingTotals.failed = True
+            raise Crash()
+
+
+def test_revenue_stream_recovers_from_a_failed_batch(spark, tmp_path):
+    arrivals, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i, rows in enumerate(deliveries()):
+        stage(spark, rows, arrivals, i)
+    ingest.start_ingest(spark, arrivals, out, str(tmp_path / "ck1")).awaitTermination()
+    rev, ck = str(tmp_path / "rev"), str(tmp_path / "ck2")
+    landed = ingest.read_landing_stream(spark, out, max_files_per_trigger=1)
+    first = (revenue.revenue_deltas(landed).writeStream.foreachBatch(FailingTotals(rev))
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    revenue.start_revenue_by_day(ingest.read_landing_stream(spark, out, max_files_per_trigger=1),
+                                 rev, ck).awaitTermination()
+    assert FailingTotals.failed
+    got = {r.order_date: (r.lines, r.revenue) for r in revenue.revenue_by_day(spark, rev).collect()}
+    assert got == {dt.date(2025, 3, 1): (2, 120), dt.date(2025, 3, 15): (1, None)}
