@@ -198,3 +198,46 @@ def extract_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files delivered more than once and whether the deliveries agree."""
     return redelivered(read_source(spark, source_dir, FEED_TABLE))
+
+
+def reconcile_merge(base: DataFrame, feed_rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per order date of the feed rows: proof that a merge applied every feed row.
+
+    feed_keys counts feed keys; matched_keys those found in ``merged`` with
+    every silver column equal (NULLs equal); replaced_rows the base rows
+    that carried a feed key; complete is true when every key matched.
+    """
+    keys = ["order_number", "product_number"]
+    cols = list(base.columns)
+    f = feed_rows.select(*cols).alias("f")
+    m = merged.select(*cols).alias("m")
+    same = None
+    for c in cols:
+        cond = F.col(f"f.{c}").eqNullSafe(F.col(f"m.{c}"))
+        same = cond if same is None else same & cond
+    on_key = F.col("f.order_number").eqNullSafe(F.col("m.order_number")) & \
+        F.col("f.product_number").eqNullSafe(F.col("m.product_number"))
+    matched = (f.join(m, on_key & same, "left_semi")
+               .groupBy("order_date").agg(F.count(F.lit(1)).alias("matched_keys")))
+    totals = feed_rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("feed_keys"))
+    replaced = (base.join(feed_rows.select(*keys), keys, "left_semi")
+                .join(feed_rows.select(*keys, "order_date").withColumnRenamed("order_date", "feed_date"),
+                      keys)
+                .groupBy(F.col("feed_date").alias("order_date"))
+                .agg(F.count(F.lit(1)).alias("replaced_rows")))
+    zero = F.lit(0).cast("bigint")
+    out = (totals.join(matched, totals.order_date.eqNullSafe(matched.order_date), "left")
+           .select(totals.order_date, "feed_keys", F.coalesce("matched_keys", zero).alias("matched_keys")))
+    out = (out.join(replaced, out.order_date.eqNullSafe(replaced.order_date), "left")
+           .select(out.order_date, "feed_keys", "matched_keys",
+                   F.coalesce("replaced_rows", zero).alias("replaced_rows")))
+    return out.withColumn("complete", F.col("feed_keys") == F.col("matched_keys"))
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delta feed into silver sales in place, then reconcile it per order date."""
+    wh = Warehouse.for_session(spark)
+    base = publish_silver(spark, source_dir, "crm_sales_details", wh).checkpoint(eager=True)
+    feed_rows = latest_feed_rows(parse_lines(read_source(spark, source_dir, FEED_TABLE)))
+    merged = upsert_silver_sales(spark, wh, feed_rows)
+    return reconcile_merge(base, feed_rows, merged)

@@ -196,3 +196,25 @@ def rows_of(frame):
     """Rows of a pandas frame as sorted text, NULLs made uniform."""
     clean = frame.astype(object).where(frame.notna(), None)
     return sorted(map(repr, clean.itertuples(index=False, name=None)))
+
+
+def test_reconciliation_matches_pandas(spark):
+    from starmart.plans.silver import silver_frame
+
+    folder = data_dir("sf0.01")
+    base = silver_frame(spark, folder, "crm_sales_details")
+    lines = spark.read.parquet(f"{folder}/sales_extract_lines.parquet")
+    feed_rows = feed.latest_feed_rows(feed.parse_lines(lines))
+    merged = feed.merge_sales(base, feed_rows)
+    got = {r.order_date: (r.feed_keys, r.matched_keys, r.replaced_rows, r.complete)
+           for r in feed.reconcile_merge(base, feed_rows, merged).collect()}
+    f, b = feed_rows.toPandas(), base.toPandas()
+    keys = ["order_number", "product_number"]
+    expected = {}
+    replaced = b.merge(f[keys + ["order_date"]].rename(columns={"order_date": "d"}), on=keys)
+    for date, group in f.groupby("order_date", dropna=False):
+        d = None if isinstance(date, float) else date
+        n = len(group)
+        r = int((replaced["d"].isna() if d is None else replaced["d"] == d).sum())
+        expected[d] = (n, n, r, True)
+    assert got == expected
