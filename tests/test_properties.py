@@ -45,3 +45,19 @@ def test_segmented_running_sum_equals_window(spark, data, parts):
     # Rows equal in (k, d, x, v) are interchangeable, so compare the multisets.
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()),
                                                                   key=repr)
+
+
+edges = st.lists(st.tuples(st.sampled_from([f"n{i}" for i in range(25)] + ["hub"]),
+                           st.sampled_from([f"n{i}" for i in range(25)] + ["hub"])),
+                 min_size=0, max_size=40)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(graph=edges)
+def test_components_equal_union_find(spark, graph):
+    from starmart.operators.components import connected_components
+    from tests.test_operators import union_find
+
+    df = spark.createDataFrame(graph, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == union_find(graph, {x for e in graph for x in e})
