@@ -26,10 +26,19 @@ class Warehouse:
     format: str = "parquet"
 
     @classmethod
-    def for_session(cls, spark: SparkSession, namespace: str = "starmart",
-                    format: str = "parquet") -> "Warehouse":
-        """A warehouse below the session's shared checkpoint folder."""
-        return cls(scratch_path(spark, "warehouse"), namespace, format)
+    def for_session(cls, spark: SparkSession, namespace: str | None = None,
+                    format: str | None = None) -> "Warehouse":
+        """The session's warehouse.
+
+        Settings ``starmart.warehouse.root``, ``starmart.warehouse.namespace``
+        and ``starmart.warehouse.format`` choose where and how tables are
+        written; without them tables go below the shared checkpoint folder,
+        in namespace ``starmart``, as Parquet.
+        """
+        root = spark.conf.get("starmart.warehouse.root", None) or scratch_path(spark, "warehouse")
+        namespace = namespace or spark.conf.get("starmart.warehouse.namespace", None) or "starmart"
+        format = format or spark.conf.get("starmart.warehouse.format", None) or "parquet"
+        return cls(root, namespace, format)
 
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}"

@@ -132,3 +132,17 @@ def test_bucketed_refresh_joins_sales_to_products_without_shuffling_sales(spark,
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_session_settings_choose_the_warehouse(spark, tmp_path):
+    keys = ("starmart.warehouse.root", "starmart.warehouse.namespace")
+    try:
+        spark.conf.set(keys[0], str(tmp_path / "chosen"))
+        spark.conf.set(keys[1], "chosen_ns")
+        wh = Warehouse.for_session(spark)
+        assert wh.root == str(tmp_path / "chosen") and wh.namespace == "chosen_ns"
+        assert wh.format == "parquet"
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    assert Warehouse.for_session(spark).namespace == "starmart"
