@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--namespace", default="starmart")
     refresh.add_argument("--format", default="parquet")
     refresh.add_argument("--resume", action="store_true", help="keep tables completed from the same inputs")
-    refresh.add_argument("--parallelism", type=int, default=4)
+    refresh.add_argument("--parallelism", type=int, default=6)
     refresh.add_argument("--product-buckets", type=int, default=None,
                          help="store silver sales and the product dimension in this many "
                               "buckets of product number")

@@ -181,7 +181,7 @@ def publish_silver(spark: SparkSession, source_dir: str, source: str,
 
 
 def publish_silver_tables(spark: SparkSession, source_dir: str, sources, warehouse: Warehouse,
-                          parallelism: int = 4) -> None:
+                          parallelism: int = 6) -> None:
     """Publish several silver tables with up to ``parallelism`` concurrent Spark jobs."""
     from concurrent.futures import ThreadPoolExecutor
 

@@ -108,7 +108,7 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
                 resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
                 layers: Sequence[str] = ("bronze", "silver", "gold"),
                 after_write: Callable[[str, str], None] | None = None,
-                parallelism: int = 4,
+                parallelism: int = 6,
                 product_buckets: int | None = None) -> list[tuple[str, str]]:
     """Write the warehouse tables; return the (layer, table) pairs written.
 
@@ -185,7 +185,7 @@ def table_counts_of(spark: SparkSession, warehouse: Warehouse,
 
 def refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
             resume: bool = False, sources: Sequence[SourceSpec] = SOURCES,
-            parallelism: int = 4, product_buckets: int | None = None) -> DataFrame:
+            parallelism: int = 6, product_buckets: int | None = None) -> DataFrame:
     """Rebuild (or, with ``resume``, complete) all fifteen tables; return the saved fact."""
     run_refresh(spark, source_root, warehouse, resume=resume, sources=sources,
                 parallelism=parallelism, product_buckets=product_buckets)
