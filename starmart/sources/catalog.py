@@ -76,11 +76,16 @@ class Warehouse:
         out.saveAsTable(self.table_name(layer, table))
 
     def register(self, spark: SparkSession, layer: str, table: str) -> None:
-        """Register a table written earlier (possibly by another session)."""
+        """Point the catalog name at the table this warehouse wrote earlier.
+
+        The table may come from another session, or the name may point at
+        another warehouse's copy; the definition is replaced (tables are
+        external, so dropping a definition never deletes data).
+        """
         self.ensure_database(spark, layer)
         name = self.table_name(layer, table)
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path=self.location(layer, table), source=self.format)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=self.location(layer, table), source=self.format)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """Scan a published table by its qualified name."""

@@ -146,3 +146,16 @@ def test_session_settings_choose_the_warehouse(spark, tmp_path):
         for k in keys:
             spark.conf.unset(k)
     assert Warehouse.for_session(spark).namespace == "starmart"
+
+
+def test_resume_repoints_names_left_by_another_warehouse(spark, extracts, tmp_path):
+    first = Warehouse(str(tmp_path / "first"), namespace="shared_names")
+    plan.refresh(spark, extracts, first)
+    second = Warehouse(str(tmp_path / "second"), namespace="shared_names")
+    plan.refresh(spark, extracts, second)
+    # Same names, second root: a resume keeps the second warehouse's tables and reads them.
+    plan.refresh(spark, extracts, second, resume=True)
+    assert snapshot(spark, second) == snapshot(spark, first)
+    location = spark.sql("DESCRIBE TABLE EXTENDED shared_names_gold.fact_sales").where(
+        "col_name = 'Location'").first().data_type
+    assert "second" in location
