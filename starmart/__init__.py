@@ -14,6 +14,7 @@ The package is organised by what each layer of code does:
   analytics, audit and feed jobs built on them.
 * ``starmart.streaming`` - Structured Streaming ingestion of the daily sales
   delta feed.
+* ``starmart.cli`` - command line for the warehouse refresh and the feed stream.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
