@@ -68,11 +68,13 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float =
     # Baskets reduced to frequent items feed three later stages: write them once.
     kept = items.join(singles.select("product_number"), "product_number", "left_semi")
     kept = kept.checkpoint(eager=True)
-    pairs = (_pairs(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    # Pairs of frequent items per order feed both the pair counts and the triples.
+    order_pairs = _pairs(kept).checkpoint(eager=True)
+    pairs = (order_pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_orders))
     # Triples (a < b < c) from order pairs (a, b) and (b, c) whose pairs are all frequent.
     fp = pairs.select("product_a", "product_b")
-    op = _pairs(kept).join(fp, ["product_a", "product_b"], "left_semi")
+    op = order_pairs.join(fp, ["product_a", "product_b"], "left_semi")
     x, y = op.alias("x"), op.alias("y")
     triples = (x.join(y, (F.col("x.order_number") == F.col("y.order_number"))
                       & (F.col("x.product_b") == F.col("y.product_a")))
