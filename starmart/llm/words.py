@@ -9,8 +9,9 @@ count as a-z, the only letters that any of the jobs folds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,23 +109,85 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) -> Words:
-    """Find and hash the words of the texts that ``offsets`` cuts out of ``data``."""
+#: Letters, digits and punctuation: words may be cut where two of these kinds meet.
+KINDS = np.zeros(256, np.int8)
+KINDS[0x21:0x7F] = 3
+KINDS[[*b"'|"]] = 0
+KINDS[0x30:0x3A] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+
+
+def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES, kinds: bool = False) -> Words:
+    """Find and hash the words of the texts that ``offsets`` cuts out of ``data``.
+
+    With ``kinds``, words are also cut where ASCII letters, digits and
+    punctuation meet, but not beside an apostrophe, a bar or other characters.
+    """
     n = len(data)
     inside = np.ones(256, bool)
     inside[list(separators)] = False
-    edge = np.zeros(n + 1, np.int8)
-    word = inside[data]
-    edge[:n] = word
-    edge[1:] -= word
-    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    cuts = offsets[1:-1]
-    cuts = np.unique(cuts[(cuts > 0) & (cuts < n)])
-    cuts = cuts[word[cuts] & word[cuts - 1]] if n else cuts  # words that touch across texts
-    if len(cuts):
-        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+    word = np.zeros(n + 2, bool)  # with a separator before and after
+    word[1:-1] = inside[data]
+    cut = np.zeros(n + 1, bool)
+    cut[offsets] = True
+    if kinds and n:
+        kind = KINDS[data]
+        cut[1:-1] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+    starts = np.flatnonzero(word[1:] & (cut | ~word[:-1]))
+    ends = np.flatnonzero(word[:-1] & (cut | ~word[1:]))
     up, down = _power_tables(n)
     running = np.zeros(n + 1, np.uint64)
     np.cumsum(_FOLDED[data] * up[:n], out=running[1:])
     hashes = mix((running[ends] - running[starts]) * down[starts])
     return Words(data, np.searchsorted(starts, offsets), starts, ends, hashes)
+
+
+class Memo:
+    """Token ids of words, computed once for each distinct word a worker meets.
+
+    ``compute`` turns a list of distinct words (bytes, A-Z as written) into one
+    list of ids for each.  The memory starts afresh above ``limit`` words.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], limit: int = 500_000):
+        self.compute, self.limit = compute, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.row: dict[int, int] = {}
+        self.flat, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # A direct-mapped table of the same rows, which most lookups end in.
+        self.keys, self.rows = np.zeros(1 << 20, np.uint64), np.full(1 << 20, -1, np.int32)
+
+    def _find(self, words: Words) -> np.ndarray:
+        """The row of each word, new words being added."""
+        slots = (words.hashes >> np.uint64(44)).view(np.int64)
+        rows = self.rows[slots]
+        other = np.flatnonzero((rows < 0) | (self.keys[slots] != words.hashes))
+        hashes, first, inverse = np.unique(words.hashes[other], return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [k for k, key in enumerate(keys) if key not in self.row]
+        if new:
+            ids = self.compute([words.text(at) for at in other[first[new]]])
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            known = len(self.row)
+            self.row.update(zip((keys[k] for k in new), range(known, known + len(new)), strict=True))
+            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+            added, places = hashes[new], (hashes[new] >> np.uint64(44)).view(np.int64)
+            free = self.rows[places] < 0
+            self.keys[places[free]] = added[free]
+            self.rows[places[free]] = np.arange(known, known + len(new))[free]
+        rows[other] = np.fromiter(map(self.row.__getitem__, keys), np.int32, len(keys))[inverse]
+        return rows
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and the number of ids of each word."""
+        if len(self.row) > self.limit:
+            self._clear()
+        rows = self._find(words)
+        starts = self.starts[rows]
+        lengths = self.starts[rows + 1] - starts
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)], lengths
