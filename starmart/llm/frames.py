@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root, scratch_path, ship_package
 
@@ -31,6 +32,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has few rows; beyond that, Spark plans the join."""
+    df = saved(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that nothing has used yet."""
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
