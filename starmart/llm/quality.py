@@ -7,11 +7,11 @@ before is a token of its own.  A third copy in a row is never learned and stays
 an unseen token.  So shouting, symbol noise, word lists and
 stuttering all look unlikely, while rare words of good prose don't.
 
-Counts, continuation counts and back-off weights come from joins and grouped
-sums over hash partitions of the n-grams.  The finished table is cut into
-shards by key and broadcast; its size is bounded, because at most
-``SAMPLE_WORDS`` words of at most ``SAMPLE_DOCS`` trusted documents train it.
-Documents join the shards where they lie, so no text is shuffled.
+Counts, continuation counts and context weights are grouped sums over hash
+partitions of the n-grams.  The count tables are then cut into shards by key
+and broadcast; their size is bounded, because at most ``SAMPLE_WORDS`` words of
+at most ``SAMPLE_DOCS`` trusted documents train the model.  The n-grams of each
+document join the shards where the document lies, so no text is shuffled.
 
 A document is rejected if its perplexity lies above the ``KEEP`` quantile of
 trusted documents in its language.  Null and empty texts have perplexity 1 and
@@ -79,8 +79,10 @@ class Table:
 @dataclass
 class Model:
     common: object  # broadcast Table of common words
-    shards: list  # broadcast Tables: log10 probability and back-off of n-grams, by leading key bits
-    unseen: float  # log10 probability of a token that the sample lacks
+    counts: list  # broadcast shards: discounted count of each n-gram
+    contexts: list  # broadcast shards: share and weight of each context
+    share: float  # one over the number of distinct bigrams, the count behind single tokens
+    unseen: float  # probability of a token that the sample lacks
 
 
 def _tokens(words: Words, common: Table) -> tuple[np.ndarray, np.ndarray]:
@@ -107,18 +109,31 @@ def _discounts(rows: DataFrame, count: str) -> list[float]:
     return [min(k, max(0.0, k - (k + 1) * base * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k for k in (1, 2, 3)]
 
 
-def _smooth(rows: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Interpolated probabilities of n-grams, and the back-off weights of their contexts.
+def _smoothed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Discounted counts of n-grams, and what their contexts pass on to the lower order.
 
-    ``rows`` has ``gram``, ``context``, ``suffix`` and ``n``; ``lower`` has the
-    probability ``p`` of each suffix, as ``gram``.
+    ``rows`` has ``gram``, ``context`` and ``n``.  A context's ``share`` is one
+    over its count, its ``weight`` the discounts taken as a part of the count.
     """
     discounts = _discounts(rows, "n")
     cut = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("weight"))
-    found = rows.join(contexts, "context").join(lower.select(F.col("gram").alias("suffix"), "p"), "suffix")
-    return (found.select("gram", ((F.col("n") - cut) / F.col("total") + F.col("weight") * F.col("p")).alias("p")),
-            contexts.select(F.col("context").alias("gram"), "weight"))
+    contexts = rows.groupBy("context").agg((1 / F.sum("n")).cast("float").alias("share"),
+                                           (F.sum(cut) / F.sum("n")).cast("float").alias("weight"))
+    return rows.select("gram", (F.col("n") - cut).cast("float").alias("count")), contexts
+
+
+def _shards(rows: DataFrame) -> list:
+    """Rows broadcast as tables of about ``SHARD`` rows, by the leading bits of their first column."""
+    rows = saved(rows)
+    key, *columns = rows.columns
+    bits = (rows.count() // SHARD).bit_length()
+    out = []
+    for shard in range(1 << bits):
+        part = rows.where(F.shiftrightunsigned(key, 64 - bits) == shard) if bits else rows
+        table = part.toArrow()
+        keys, *values = (table.column(c).to_numpy() for c in (key, *columns))
+        out.append(rows.sparkSession.sparkContext.broadcast(Table(keys.view(np.uint64), *values)))
+    return out
 
 
 def train(texts: DataFrame) -> Model:
@@ -152,63 +167,51 @@ def train(texts: DataFrame) -> Model:
     # Below the highest order, an n-gram counts once for each different word before it.
     two = saved(three.groupBy("suffix", "middle", "last").agg(F.count("*").alias("n")).select(
         F.col("suffix").alias("gram"), F.col("middle").alias("context"), F.col("last").alias("suffix"), "n"))
-    one = two.groupBy("suffix").agg(F.count("*").alias("n")).select(
-        F.col("suffix").alias("gram"), F.lit(0).cast("long").alias("context"), F.lit(0).cast("long").alias("suffix"), "n")
-    uniform = 1 / (one.count() + 1)
-    base = texts.sparkSession.createDataFrame([(0, uniform)], "gram long, p double")
-    p1, rest = _smooth(one, base)
-    p1 = saved(p1)
-    p2, weight1 = _smooth(two, p1)
-    p2 = saved(p2)
-    p3, weight2 = _smooth(three, p2)
-    free = rest.first()
-    table = p1.unionByName(p2).unionByName(p3).join(weight1.unionByName(weight2), "gram", "full")
-    table = saved(table.select("gram", F.coalesce(F.log10("p"), F.lit(-99.0)).cast("float").alias("p"),
-                               F.coalesce(F.log10("weight"), F.lit(0.0)).cast("float").alias("weight")))
-    shards = max(1, 1 << (table.count() // SHARD).bit_length())
-    number = F.shiftrightunsigned("gram", 64 - shards.bit_length() + 1) if shards > 1 else F.lit(0)
-    out = []
-    for shard in range(shards):
-        rows = table.where(number == shard).toArrow()
-        keys, p, weight = (rows.column(c).to_numpy() for c in ("gram", "p", "weight"))
-        out.append(context.broadcast(Table(keys.view(np.uint64), p, weight)))
-    return Model(common, out, float(np.log10(uniform * free.weight)) if free else 0.0)
-
-
-def _lookup(shards: list[Table], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether the model has each n-gram, its log-probability and its back-off weight."""
-    found, p, weight = np.zeros(len(keys), bool), np.zeros(len(keys), np.float32), np.zeros(len(keys), np.float32)
-    shard = keys >> np.uint64(65 - len(shards).bit_length()) if len(shards) > 1 else None
+    one = saved(two.groupBy("suffix").agg(F.count("*").alias("n")).select(
+        F.col("suffix").alias("gram"), F.lit(0).cast("long").alias("context"), "n"))
+    (counts, contexts), (counts2, contexts2), (counts1, whole) = map(_smoothed, (three, two, one))
+    top = whole.first()
+    return Model(common, _shards(counts.unionByName(counts2).unionByName(counts1)),
+                 _shards(contexts.unionByName(contexts2)),
+                 top.share if top else 0.0, (top.weight if top else 1.0) / (one.count() + 1))
+
+
+def _join(shards: list[Table], keys: np.ndarray, *missing: float) -> list[np.ndarray]:
+    """The columns of the sharded table for each key; ``missing`` where it has no such row."""
+    out = [np.full(len(keys), value, np.float32) for value in missing]
+    bits = len(shards).bit_length() - 1
     for k, table in enumerate(shards):
-        own = slice(None) if shard is None else np.flatnonzero(shard == k)
+        own = np.flatnonzero(keys >> np.uint64(64 - bits) == k) if bits else np.arange(len(keys))
         rows = table.rows(keys[own])
         hit = rows >= 0
-        at = np.flatnonzero(hit) if shard is None else own[hit]
-        found[at] = table.columns[0][rows[hit]] > -99
-        p[at], weight[at] = table.columns[0][rows[hit]], table.columns[1][rows[hit]]
-    return found, p, weight
+        for column, values in zip(out, table.columns, strict=True):
+            column[own[hit]] = values[rows[hit]]
+    return out
 
 
 def perplexities(docs: DataFrame, model: Model, text: str = "text", *keep: str | Column) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_words`` and ``perplexity`` of each text."""
     def score(batches):
-        common, shards = model.common.value, [s.value for s in model.shards]
+        common, counts, contexts = model.common.value, [s.value for s in model.counts], [s.value for s in model.contexts]
         for batch in batches:
-            counts, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+            lengths, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, data, offsets in slices(batch.column(batch.num_columns - 1)):
                 words = find(data, offsets)
                 ids, firsts = _tokens(words, common)
-                (_, p1, b1), (has2, p2, b2), (has3, p3, _) = (_lookup(shards, runs(ids, n)) for n in (1, 2, 3))
-                p1 = np.where(p1 == 0, np.float32(model.unseen), p1)
-                p2 = np.where(has2, p2, b1[:-1] + p1[1:])
-                p3 = np.where(has3, p3, b2[:-1] + p2[1:])
-                sums = np.append(0, np.cumsum(p3, dtype=np.float64))
+                one, two, three = (runs(ids, n) for n in (1, 2, 3))
+                # Each order adds its discounted count to the share that its context leaves the order below.
+                p = _join(counts, one, 0)[0] * model.share + model.unseen
+                for grams, below in ((two, one), (three, two)):
+                    share, weight = _join(contexts, below[:-1], 0, 1)
+                    p = _join(counts, grams, 0)[0] * share + weight * p[1:]
+                logs = np.log10(p)
+                sums = np.append(0, np.cumsum(logs, dtype=np.float64))
                 ends = firsts + words.counts - 2
                 total = sums[ends] - sums[firsts - 2]
-                counts.append(words.counts)
+                lengths.append(words.counts)
                 scores.append(10 ** (-total / np.maximum(words.counts, 1)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.concatenate(counts)), pa.array(np.concatenate(scores))],
+                [*batch.columns[:-1], pa.array(np.concatenate(lengths)), pa.array(np.concatenate(scores))],
                 names=[*batch.schema.names[:-1], "n_words", "perplexity"])
 
     rows = docs.select(*keep, F.col(text))
