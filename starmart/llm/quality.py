@@ -34,6 +34,8 @@ from starmart.llm.words import Words, find, mix, runs, slices
 SAMPLE_DOCS, SAMPLE_WORDS = 5_000, 3_000_000
 #: Words seen at least this often in the sample are tokens of their own.
 COMMON = 5
+#: Pairs and triples of tokens below this count are left to the lower orders.
+CUTOFF = 2
 #: Part of the trusted documents of a language that the threshold keeps.
 KEEP = 0.995
 #: N-grams in one broadcast shard.
@@ -109,17 +111,20 @@ def _discounts(rows: DataFrame, count: str) -> list[float]:
     return [min(k, max(0.0, k - (k + 1) * base * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k for k in (1, 2, 3)]
 
 
-def _smoothed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _smoothed(rows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Discounted counts of n-grams, and what their contexts pass on to the lower order.
 
     ``rows`` has ``gram``, ``context`` and ``n``.  A context's ``share`` is one
-    over its count, its ``weight`` the discounts taken as a part of the count.
+    over its count; its ``weight`` is what its n-grams leave, those counted less
+    than ``least`` times leaving all they have.
     """
     discounts = _discounts(rows, "n")
     cut = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+    count = F.when(F.col("n") >= least, F.col("n") - cut).otherwise(0.0)
     contexts = rows.groupBy("context").agg((1 / F.sum("n")).cast("float").alias("share"),
-                                           (F.sum(cut) / F.sum("n")).cast("float").alias("weight"))
-    return rows.select("gram", (F.col("n") - cut).cast("float").alias("count")), contexts
+                                           (1 - F.sum(count) / F.sum("n")).cast("float").alias("weight"))
+    return (rows.where(F.col("n") >= least).select("gram", count.cast("float").alias("count")),
+            contexts.where("weight < 1"))
 
 
 def _shards(rows: DataFrame) -> list:
@@ -169,7 +174,8 @@ def train(texts: DataFrame) -> Model:
         F.col("suffix").alias("gram"), F.col("middle").alias("context"), F.col("last").alias("suffix"), "n"))
     one = saved(two.groupBy("suffix").agg(F.count("*").alias("n")).select(
         F.col("suffix").alias("gram"), F.lit(0).cast("long").alias("context"), "n"))
-    (counts, contexts), (counts2, contexts2), (counts1, whole) = map(_smoothed, (three, two, one))
+    (counts, contexts), (counts2, contexts2), (counts1, whole) = (
+        _smoothed(three, CUTOFF), _smoothed(two, CUTOFF), _smoothed(one, 1))
     top = whole.first()
     return Model(common, _shards(counts.unionByName(counts2).unionByName(counts1)),
                  _shards(contexts.unionByName(contexts2)),
