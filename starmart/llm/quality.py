@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import fresh, map_arrow, read, saved, small_side
-from starmart.llm.words import Words, find, mix, runs, slices
+from starmart.llm.words import Table, Words, find, mix, runs, slices
 
 #: Bounds of the sample that trains the model.
 SAMPLE_DOCS, SAMPLE_WORDS = 5_000, 3_000_000
@@ -52,32 +52,6 @@ _KINDS[0x61:0x7B] = _LOWER
 _START, _REPEAT, _STUTTER = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
-class Table:
-    """Rows by 64-bit key, found through the key's leading bits."""
-
-    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.columns = keys[order], [c[order] for c in columns]
-        self.shift = np.uint64(64 - max(1, len(keys)).bit_length())
-        cells = np.arange((1 << (64 - int(self.shift))) + 1)
-        self.first = np.searchsorted((self.keys >> self.shift).astype(np.int64), cells).astype(np.int32)
-
-    def rows(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, or -1."""
-        out = np.full(len(keys), -1, np.int32)
-        cells = (keys >> self.shift).view(np.int64)
-        at, end = self.first[cells], self.first[cells + 1]
-        open_ = np.flatnonzero(at < end)
-        while len(open_):
-            here = at[open_]
-            same = self.keys[here] == keys[open_]
-            out[open_[same]] = here[same]
-            at[open_] += 1
-            open_ = open_[~same]
-            open_ = open_[at[open_] < end[open_]]
-        return out
-
-
 @dataclass
 class Model:
     common: object  # broadcast Table of common words
@@ -230,10 +204,11 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """Per row of ``docs``: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``accepted``.
 
     ``trusted`` has the ids of trusted documents in its column ``doc_id``.  A
-    bounded sample of them trains the model; all others set the thresholds.
+    bounded sample of half of them trains the model; all others set the thresholds.
     """
     trusted = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-    chosen = saved(trusted.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(SAMPLE_DOCS))
+    learned = F.pmod(F.xxhash64("trusted_id"), F.lit(2)) == 0
+    chosen = saved(trusted.where(learned).orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(SAMPLE_DOCS))
     sample = docs.select(F.col(doc_id).alias("trusted_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "trusted_id")
     length = F.sum(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))).over(
         Window.orderBy(F.xxhash64("trusted_id"), "trusted_id", "text").rowsBetween(Window.unboundedPreceding, 0))

@@ -142,6 +142,32 @@ def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES, kind
     return Words(data, np.searchsorted(starts, offsets), starts, ends, hashes)
 
 
+class Table:
+    """Rows by 64-bit key, found through the key's leading bits."""
+
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.columns = keys[order], [c[order] for c in columns]
+        self.shift = np.uint64(64 - max(1, len(keys)).bit_length())
+        cells = np.arange((1 << (64 - int(self.shift))) + 1)
+        self.first = np.searchsorted((self.keys >> self.shift).astype(np.int64), cells).astype(np.int32)
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1."""
+        out = np.full(len(keys), -1, np.int32)
+        cells = (keys >> self.shift).view(np.int64)
+        at, end = self.first[cells], self.first[cells + 1]
+        open_ = np.flatnonzero(at < end)
+        while len(open_):
+            here = at[open_]
+            same = self.keys[here] == keys[open_]
+            out[open_[same]] = here[same]
+            at[open_] += 1
+            open_ = open_[~same]
+            open_ = open_[at[open_] < end[open_]]
+        return out
+
+
 class Memo:
     """Token ids of words, computed once for each distinct word a worker meets.
 
