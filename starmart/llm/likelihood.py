@@ -146,6 +146,21 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def _head(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``HEAD`` of the most common words, their classes and counts, most common first."""
+    step = F.floor(8 * F.log2("n")).cast("int")  # a few hundred steps of counts
+    room, least = HEAD, 0
+    for level, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            least = level + 1
+            break
+    head = counts.where(step >= least).toArrow()
+    words, kinds, often = (head.column(c).to_numpy() for c in ("word", "kind", "n"))
+    order = np.lexsort((words, -often))
+    return words[order], kinds[order], often[order]
+
+
 def _train_round(texts: DataFrame, symbol, states: States) -> States:
     """One Baum-Welch round over all texts: expected counts of each task, summed by Spark."""
     context = texts.sparkSession.sparkContext
@@ -186,8 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     texts = rows.where("NOT held_out").select("doc_id", "text")
     counts = saved(count_words(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
-    words, kinds, often = (head.column(c).to_numpy() for c in ("word", "kind", "n"))
+    words, kinds, often = _head(counts)
     table = spark.sparkContext.broadcast(Table(words.view(np.uint64), often, np.minimum(np.arange(len(often)), COMMON)))
     # Words and distinct words of each class, without those that are symbols themselves.
     mass, kinds_of = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -202,7 +216,9 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         rank = np.where(found >= 0, table.value.columns[1][found] if len(often) else 0, COMMON)
         return np.where(rank < COMMON, rank, COMMON + kinds)
 
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SEED_DOCS).select("text").collect()
+    chosen = texts.select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(SEED_DOCS)
+    sample = texts.join(F.broadcast(chosen.distinct()), F.col("doc_id").eqNullSafe(F.col("chosen"))).orderBy(
+        "doc_id", "text").select("text").collect()
     states = _seed([r.text for r in sample], symbol, COMMON + CLASSES)
     for _ in range(ROUNDS):
         states = _train_round(texts, symbol, states)
