@@ -113,11 +113,12 @@ def distances(docs: DataFrame, contents: tuple[bytes, bytes], text: str = "text"
 def _threshold(levels: list[tuple[int, int, int]]) -> float:
     """The distance that separates the labels with the fewest errors; ``levels``: distance, toxic, ordinary."""
     levels = sorted(levels)
-    errors = sum(good for _, _, good in levels)
-    best, at = (errors, 0.0) if errors < sum(bad for _, bad, _ in levels) else (sum(bad for _, bad, _ in levels), 1000.0)
-    for (level, bad, good), higher in zip(levels, [*[x[0] for x in levels[1:]], 1000], strict=True):
+    errors = best = sum(good for _, _, good in levels)  # with every document toxic
+    at = 0.0 if levels else 1000.0
+    for k, (level, bad, good) in enumerate(levels):
         errors += bad - good
-        if errors < best:
+        if errors <= best:
+            higher = levels[k + 1][0] if k + 1 < len(levels) else 1000
             best, at = errors, (level + higher) / 2
     return at
 
