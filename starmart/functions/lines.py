@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma before it: plain characters and quoted sections, read from
+# left to right without going back.  A quote that is never closed runs to the end.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -27,10 +27,10 @@ def split_quoted(line: Column) -> Column:
     Inside a quoted field a doubled quote stands for one quote.  Trailing
     empty fields are kept, so the field count is exact.
     """
-    fields = F.split(line, UNQUOTED_COMMA, -1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
     return F.transform(fields, lambda f: F.when(
-        f.rlike('^".*"$'),
-        F.replace(F.regexp_extract(f, '^"(.*)"$', 1), F.lit('""'), F.lit('"'))).otherwise(f))
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def split_plain(line: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-MINUS_INTEGER_TEXT = r"^-?[0-9]+$"
+SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+MINUS_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def integer_value(c: Column, dtype: str = "bigint", pattern: str = SIGNED_INTEGER_TEXT) -> Column:

@@ -25,7 +25,7 @@ FIELD_TYPES = {"sls_ord_num": "string", "sls_prd_key": "string", "sls_cust_id":
                "sls_order_dt": "int", "sls_ship_dt": "int", "sls_due_dt": "int",
                "sls_sales": "int", "sls_quantity": "int", "sls_price": "int"}
 DELIVERY = ("file_name", "received_at")
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 QUARANTINE_TABLE = "sales_extract_quarantine"
 
 

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +107,8 @@ def stable_surrogate_keys(spark: SparkSession, source_dir: str, cutoff: str = "2
     categories = clean_categories(read_source(spark, source_dir, "erp_px_cat_g1v2"))
     earlier = raw.where(F.col("prd_start_dt") < cutoff)
     seed = product_dimension(clean_products(earlier), categories).select("product_id", "product_key")
-    wh = Warehouse.for_session(spark)
+    # A namespace of its own, so that a map in use never loses its keys to this run.
+    wh = Warehouse.for_session(spark, namespace=f"keys_{uuid.uuid4().hex}")
     wh.publish(seed, "gold", KEY_MAP_TABLE)
     return update_key_map(spark, wh, clean_products(raw))
 

@@ -92,14 +92,14 @@ def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     named in ``carry`` pass through after the silver columns.
     """
     df = trim_strings(raw).withColumns({
-        "sls_cust_id": F.col("sls_cust_id").cast("bigint"),
-        "sls_order_dt": format_date(parse_compact_date(F.col("sls_order_dt"))),
-        "sls_ship_dt": format_date(parse_compact_date(F.col("sls_ship_dt"))),
-        "sls_due_dt": format_date(parse_compact_date(F.col("sls_due_dt"))),
-        "sls_sales": F.col("sls_sales").cast("int"),
-        "sls_quantity": F.col("sls_quantity").cast("int"),
-        "sls_price": repair_unit_price(F.col("sls_price"), F.col("sls_sales"),
-                                       F.col("sls_quantity")),
+        "sls_cust_id": F.col("sls_cust_id").try_cast("bigint"),
+        "sls_order_dt": format_date(parse_compact_date(F.col("sls_order_dt").try_cast("int"))),
+        "sls_ship_dt": format_date(parse_compact_date(F.col("sls_ship_dt").try_cast("int"))),
+        "sls_due_dt": format_date(parse_compact_date(F.col("sls_due_dt").try_cast("int"))),
+        "sls_sales": F.col("sls_sales").try_cast("int"),
+        "sls_quantity": F.col("sls_quantity").try_cast("int"),
+        "sls_price": repair_unit_price(*(F.col(c).try_cast("int") for c in
+                                          ("sls_price", "sls_sales", "sls_quantity"))),
     })
     return rename_columns(df, SALES_NAMES).select(*SALES_NAMES.values(), *carry)
 
@@ -113,7 +113,7 @@ def clean_sales_dated(raw: DataFrame) -> DataFrame:
     The dates are computed once from the compact integers; the silver text
     columns are rendered from the same values.
     """
-    dated = raw.withColumns({out: parse_compact_date(F.col(src)) for out, src in SALES_DATES.items()})
+    dated = raw.withColumns({out: parse_compact_date(F.col(src).try_cast("int")) for out, src in SALES_DATES.items()})
     return clean_sales(dated, carry=tuple(SALES_DATES))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -65,7 +66,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,11 +79,11 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="starmart-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "starmart"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="starmart")
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc)

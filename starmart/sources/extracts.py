@@ -49,6 +49,7 @@ def read_extract(spark: SparkSession, path: str, infer: bool = False,
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"')  # a doubled quote stands for one
               .option("multiLine", False))
     if schema:
         reader = reader.schema(schema)

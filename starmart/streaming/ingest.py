@@ -48,20 +48,42 @@ class FeedIngestSink:
         self.landing = os.path.join(out_dir, "landing")
         self.quarantine = os.path.join(out_dir, "quarantine")
         self.registry = os.path.join(out_dir, "deliveries")
+        self.headers = os.path.join(out_dir, "headers")
+        self.held = os.path.join(out_dir, "held")
 
-    def accepted_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    @staticmethod
+    def _earlier(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+        """Rows that earlier batches wrote to ``path``, with the columns of ``batch``."""
         spark = batch.sparkSession
+        if not path_exists(spark, path):
+            return batch.limit(0)
+        return spark.read.parquet(path).where(F.col(BATCH) < batch_id).select(*batch.columns)
+
+    def accepted_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Deliveries to land: the first of each file name, which may span many batches."""
         deliveries = batch.select(*DELIVERY).distinct()
-        if path_exists(spark, self.registry):
-            earlier = (spark.read.parquet(self.registry).where(F.col(BATCH) < batch_id)
-                       .select("file_name"))
-            deliveries = deliveries.join(earlier, "file_name", "left_anti")
-        return deliveries.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        first = (self._earlier(deliveries, batch_id, self.registry).groupBy("file_name")
+                 .agg(F.min("received_at").alias("first")))
+        return (deliveries.join(first, "file_name", "left")
+                .where(F.coalesce(F.col("received_at") == F.col("first"), F.lit(True)))
+                .groupBy("file_name").agg(F.min("received_at").alias("received_at")))
+
+    def with_headers(self, kept: DataFrame, batch_id: int) -> DataFrame:
+        """Lines that can be parsed now, with their headers; lines whose header is still to come are held."""
+        keys = list(DELIVERY)
+        headers = kept.where(F.col("line_no") == 1)
+        known = self._earlier(kept, batch_id, self.headers).join(kept.select(*keys).distinct(), keys, "left_semi")
+        released = self._earlier(kept, batch_id, self.held).join(headers.select(*keys).distinct(), keys, "left_semi")
+        headed = headers.unionByName(known).select(*keys).distinct()
+        headers.write.mode("overwrite").parquet(os.path.join(self.headers, f"{BATCH}={batch_id}"))
+        (kept.join(headed, keys, "left_anti")
+         .write.mode("overwrite").parquet(os.path.join(self.held, f"{BATCH}={batch_id}")))
+        return kept.join(headed, keys, "left_semi").unionByName(known).unionByName(released)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         accepted = self.accepted_deliveries(batch, batch_id).persist()
         accepted.write.mode("overwrite").parquet(os.path.join(self.registry, f"{BATCH}={batch_id}"))
-        kept = batch.join(accepted, list(DELIVERY), "left_semi")
+        kept = self.with_headers(batch.join(accepted, list(DELIVERY), "left_semi"), batch_id)
         classified = classify_lines(kept).persist()
         (classified.where(F.col("status") == "good")
          .select("file_name", "line_no", "received_at", *SALES_FIELDS)

@@ -9,26 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import parse_compact_date
 
 
-def late_lines(landed: DataFrame, max_days: int = 7, dedupe_window: str = "7 days") -> DataFrame:
+def late_lines(landed: DataFrame, max_days: int = 7) -> DataFrame:
     """Lines whose arrival day is more than ``max_days`` after a readable order date.
 
-    Works on a batch or a stream.  On a stream the (file_name, line_no) key
-    is de-duplicated in the state store, so a re-landed batch adds nothing;
-    arrival times only move forward, so keys older than ``dedupe_window``
-    behind the newest arrival are evicted and the state stays bounded.
+    Works on a batch or a stream.  Landed lines are unique by file name and
+    line number, so a stream needs no state and reports lines of any age.
     """
     order_date = parse_compact_date(F.col("sls_order_dt"))
     delay = F.datediff(F.to_date("received_at"), order_date)
     late = (landed.select("file_name", "line_no", "received_at", order_date.alias("order_date"),
                           delay.alias("delay_days"))
             .where(F.col("delay_days") > max_days))
-    if landed.isStreaming:
-        # Watermarks need a zoned timestamp; arrival times are read in the session zone.
-        return (late.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-                .withWatermark("__arrival", dedupe_window)
-                .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-                .drop("__arrival"))
-    return late.dropDuplicates(["file_name", "line_no"])
+    return late if landed.isStreaming else late.dropDuplicates(["file_name", "line_no"])
 
 
 def start_late_lines(landed: DataFrame, out_dir: str, checkpoint_dir: str, *,

@@ -218,3 +218,25 @@ def test_reconciliation_matches_pandas(spark):
         r = int((replaced["d"].isna() if d is None else replaced["d"] == d).sum())
         expected[d] = (n, n, r, True)
     assert got == expected
+
+
+def test_split_reads_left_to_right(spark):
+    """Made-up lines with unbalanced and very many quotes."""
+    from pyspark.sql import functions as F
+
+    from starmart.functions.lines import split_quoted
+
+    lines = {'a,"b,c",,': ["a", "b,c", "", ""], 'a,1,"7': ["a", "1", '"7'], '"x ""y"", z",2': ['x "y", z', "2"],
+             "": [""], '""' * 200_000 + ",b": None, "," * 200_000: None}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_quoted(F.col("line"))).collect()
+    for line, fields in rows:
+        assert fields == lines[line] if lines[line] else len(fields) == line.count(",") + 1
+
+
+def test_trailing_line_break_is_no_number(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.numbers import integer_value
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",)], "v string")
+    assert [r[0] for r in rows.select(integer_value(F.col("v"))).collect()] == [12, None, None]
