@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day_first
 from starmart.operators.frames import preview as preview_rows
-from starmart.plans.gold import FACT_COLUMNS, gold_dim_products, gold_fact_sales
+from starmart.plans.gold import (
+    FACT_COLUMNS, customer_dimension, gold_dim_products, gold_fact_sales, product_dimension, sales_fact,
+)
+from starmart.plans.silver import SILVER_TABLES, silver_frame
 from starmart.sources.catalog import Warehouse, read_back_sql
 
 
@@ -21,8 +24,12 @@ def sql_readback(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` fact rows in a stated order (all columns ascending, NULLs first)."""
-    return preview_rows(gold_fact_sales(spark, source_dir), n, list(FACT_COLUMNS))
+    """The first ``n`` fact rows in a stated order (all columns ascending, NULLs first); saves no table."""
+    silver = {name: silver_frame(spark, source_dir, name) for name in SILVER_TABLES}
+    fact = sales_fact(silver["crm_sales_details"],
+                      product_dimension(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+                      customer_dimension(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+    return preview_rows(fact, n, list(FACT_COLUMNS))
 
 
 def export_by_month(fact: DataFrame, path: str, partitions: int | None = None) -> None:

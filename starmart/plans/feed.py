@@ -151,20 +151,19 @@ def latest_feed_rows(parsed: DataFrame) -> DataFrame:
 
 
 def merge_sales(base: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Base rows whose key never occurs in the feed, plus the feed's latest row per key."""
-    keys = ["order_number", "product_number"]
-    kept = base.join(feed_rows.select(*keys), keys, "left_anti")
+    """Base rows whose key never occurs in the feed, plus the feed's latest row per key.
+
+    A missing order or product number is a key value like any other.
+    """
+    b, f = base.alias("b"), feed_rows.select("order_number", "product_number").alias("f")
+    kept = b.join(f, F.col("b.order_number").eqNullSafe(F.col("f.order_number"))
+                  & F.col("b.product_number").eqNullSafe(F.col("f.product_number")), "left_anti")
     return kept.unionByName(feed_rows.select(*base.columns))
 
 
 def upsert_silver_sales(spark: SparkSession, warehouse: Warehouse, feed_rows: DataFrame) -> DataFrame:
-    """Merge feed rows into the saved silver sales table in place.
-
-    The merged rows are checkpointed first, so the overwrite never reads the
-    files it replaces.  Re-applying the same feed gives the same table.
-    """
-    base = warehouse.read(spark, "silver", "crm_sales")
-    merged = merge_sales(base, feed_rows).checkpoint(eager=True)
+    """Merge feed rows into the saved silver sales table; re-applying the same feed changes nothing."""
+    merged = merge_sales(warehouse.read(spark, "silver", "crm_sales"), feed_rows)
     warehouse.publish(merged, "silver", "crm_sales")
     return warehouse.read(spark, "silver", "crm_sales")
 
@@ -237,7 +236,7 @@ def reconcile_merge(base: DataFrame, feed_rows: DataFrame, merged: DataFrame) ->
 def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delta feed into silver sales in place, then reconcile it per order date."""
     wh = Warehouse.for_session(spark)
-    base = publish_silver(spark, source_dir, "crm_sales_details", wh).checkpoint(eager=True)
+    base = publish_silver(spark, source_dir, "crm_sales_details", wh)
     feed_rows = latest_feed_rows(parse_lines(read_source(spark, source_dir, FEED_TABLE)))
     merged = upsert_silver_sales(spark, wh, feed_rows)
     return reconcile_merge(base, feed_rows, merged)

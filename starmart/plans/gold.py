@@ -161,9 +161,9 @@ def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_product_dimension(spark, wh)
 
 
-def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_fact_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write silver, both dimensions, then the fact from the saved dimensions."""
-    wh = Warehouse.for_session(spark)
+    wh = warehouse or Warehouse.for_session(spark)
     publish_silver_tables(spark, source_dir, tuple(SILVER_TABLES), wh)
     with ThreadPoolExecutor(max_workers=2) as pool:
         for future in [pool.submit(build_customer_dimension, spark, wh),

@@ -21,7 +21,6 @@ from starmart.operators.surrogate import with_dense_key
 from starmart.plans.gold import product_dimension
 from starmart.plans.silver import clean_categories, clean_products, dated_sales_frame, silver_frame
 from starmart.sources.catalog import Warehouse
-from starmart.sources.markers import path_exists
 from starmart.sources.tables import read_source
 
 KEY_MAP_TABLE = "product_key_map"
@@ -80,19 +79,17 @@ def update_key_map(spark: SparkSession, warehouse: Warehouse, products: DataFram
     """Merge ``products`` into the persistent key map; return the keys of their ids.
 
     The map (product_id, product_key) lives in the warehouse.  Known ids keep
-    their key; new ids are appended after the largest key.  The merged map
-    is checkpointed before it replaces the saved one, so the write never
-    reads the files it overwrites.  Merging the same products again changes
-    nothing.
+    their key; new ids are appended after the largest key.  Merging the same
+    products again changes nothing.
     """
-    if path_exists(spark, warehouse.location("gold", KEY_MAP_TABLE)):
+    if warehouse.latest(spark, "gold", KEY_MAP_TABLE):
         warehouse.register(spark, "gold", KEY_MAP_TABLE)
         current = warehouse.read(spark, "gold", KEY_MAP_TABLE)
     else:
         current = spark.createDataFrame([], "product_id STRING, product_key BIGINT")
     assigned = assign_stable_keys(current, products).checkpoint(eager=True)
     merged = current.unionByName(assigned.where("is_new").select("product_id", "product_key"))
-    warehouse.publish(merged.checkpoint(eager=True), "gold", KEY_MAP_TABLE)
+    warehouse.publish(merged, "gold", KEY_MAP_TABLE)
     return assigned
 
 

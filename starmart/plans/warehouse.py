@@ -2,11 +2,10 @@
 
 The refresh writes fifteen tables in dependency order: six bronze tables
 from the CSV extracts, six silver tables, the two dimensions, then the fact.
-Each write is bracketed by markers that carry a fingerprint of the table's
-inputs (source file listing for bronze, upstream fingerprints otherwise).
-A resumed refresh rebuilds exactly the tables that are missing, partial, or
-built from other inputs, and every table downstream of them; completed
-tables are kept.  Because surrogate keys are a deterministic function of the
+Each table carries a fingerprint of its inputs (source file listing for
+bronze, upstream fingerprints otherwise).  A resumed refresh rebuilds exactly
+the tables that are missing, partial, built from other inputs or changed by
+another job since; all others are kept.  Because surrogate keys are a deterministic function of the
 dimension's rows, a rebuilt dimension has the same keys as the one it
 replaces, so a kept fact never points at keys of another dimension version.
 """
@@ -28,7 +27,7 @@ from starmart.plans.gold import (
 from starmart.plans.silver import CLEANERS, SILVER_TABLES
 from starmart.sources.catalog import Warehouse
 from starmart.sources.extracts import SOURCES, SourceSpec, read_spec
-from starmart.sources.markers import digest, path_fingerprint, read_marker, write_marker
+from starmart.sources.markers import digest, path_fingerprint
 
 GOLD_TABLES = ("dim_customer", "dim_products", "fact_sales")
 # Version of the table rules; part of every fingerprint, so changed rules rebuild.
@@ -87,10 +86,6 @@ def refresh_steps(spark: SparkSession, source_root: str, warehouse: Warehouse,
     return steps
 
 
-def _marker_path(warehouse: Warehouse, layer: str, table: str) -> str:
-    return os.path.join(warehouse.root, warehouse.namespace, "_refresh", f"{layer}.{table}.json")
-
-
 def _levels(steps: Sequence[Step]) -> list[list[Step]]:
     """Group steps into dependency levels; steps of one level are independent."""
     level: dict[tuple[str, str], int] = {}
@@ -114,7 +109,7 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
 
     Independent tables of one dependency level are written by up to
     ``parallelism`` concurrent Spark jobs.  With ``resume`` a table is kept
-    when its marker says it was completed from the same inputs.
+    when its newest version was completed from the same inputs.
     ``after_write`` is called after each table write.
     """
     steps = [s for s in refresh_steps(spark, source_root, warehouse, sources, product_buckets)
@@ -124,14 +119,12 @@ def run_refresh(spark: SparkSession, source_root: str, warehouse: Warehouse, *,
     lock = threading.Lock()
 
     def run_step(step: Step) -> None:
-        marker_path = _marker_path(warehouse, step.layer, step.table)
-        fp = fingerprints[(step.layer, step.table)]
-        if resume and read_marker(spark, marker_path) == {"state": "done", "fingerprint": fp}:
+        inputs = fingerprints[(step.layer, step.table)]
+        saved = warehouse.latest(spark, step.layer, step.table) if resume else None
+        if saved and saved["inputs"] == inputs:
             warehouse.register(spark, step.layer, step.table)
             return
-        write_marker(spark, marker_path, "writing", fp)
-        warehouse.publish(step.build(), step.layer, step.table, bucket_by=step.bucket_by)
-        write_marker(spark, marker_path, "done", fp)
+        warehouse.publish(step.build(), step.layer, step.table, bucket_by=step.bucket_by, inputs=inputs)
         with lock:
             written.append((step.layer, step.table))
             if after_write is not None:

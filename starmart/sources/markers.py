@@ -1,8 +1,6 @@
 """Small completion markers and input fingerprints on any Hadoop filesystem.
 
-A refresh writes ``writing`` before it replaces a table and ``done`` after,
-each with a fingerprint of the table's inputs.  A resumed refresh skips a
-table only when its marker says ``done`` for the same fingerprint.
+A marker is a JSON file that appears whole, once what it stands for is complete.
 """
 
 from __future__ import annotations
@@ -25,14 +23,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, state: str, fingerprint: str) -> None:
-    """Create or replace a marker file."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none when it does not exist."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a marker file; it takes its name only once it is written."""
+    fs, hpath = _fs(spark, path)
+    draft = hpath.suffix(".draft")
+    out = fs.create(draft, True)
     try:
-        out.write(json.dumps({"state": state, "fingerprint": fingerprint}).encode("utf-8"))
+        out.write(json.dumps(content).encode("utf-8"))
     finally:
         out.close()
+    fs.rename(draft, hpath)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.plans import feed
 from starmart.plans import warehouse as plan
 from starmart.plans.gold import gold_fact_sales
 from starmart.sources.catalog import Warehouse
 from starmart.sources.extracts import SOURCES
-from starmart.sources.markers import write_marker
 from starmart.sources.tables import read_source
 from tests.conftest import data_dir
 
@@ -85,9 +86,8 @@ def test_resumed_refresh_matches_uninterrupted(spark, extracts, tmp_path, stop_a
     steps = plan.refresh_steps(spark, extracts, wh)
     if stop_after < len(steps):
         step = steps[stop_after]
-        # Leave the next table half-written: marker says writing, folder holds a few rows.
-        write_marker(spark, plan._marker_path(wh, step.layer, step.table), "writing", "partial")
-        wh.publish(step.build().limit(2), step.layer, step.table)
+        # Leave the next table half-written: a version with a few rows and no marker.
+        step.build().limit(2).write.parquet(os.path.join(wh.location(step.layer, step.table), "00000000-partial"))
     plan.refresh(spark, extracts, wh, resume=True)
     assert snapshot(spark, wh) == expected
 
@@ -159,3 +159,23 @@ def test_resume_repoints_names_left_by_another_warehouse(spark, extracts, tmp_pa
     location = spark.sql("DESCRIBE TABLE EXTENDED shared_names_gold.fact_sales").where(
         "col_name = 'Location'").first().data_type
     assert "second" in location
+
+
+def test_earlier_results_stay_readable_and_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"), namespace="versions_test")
+    wh.publish(spark.range(5), "silver", "numbers")
+    first = wh.read(spark, "silver", "numbers")
+    wh.publish(first.where("id > 2"), "silver", "numbers")
+    assert wh.read(spark, "silver", "numbers").count() == 2
+    assert first.count() == 5
+
+
+def test_resume_after_a_merge_equals_a_clean_refresh(spark, extracts, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"), namespace="merged_test")
+    plan.refresh(spark, extracts, wh)
+    expected = snapshot(spark, wh)
+    sales = wh.read(spark, "silver", "crm_sales")
+    feed.upsert_silver_sales(spark, wh, sales.limit(1).withColumn("order_number", F.lit("NEW")))
+    assert wh.read(spark, "silver", "crm_sales").count() == sales.count() + 1
+    plan.refresh(spark, extracts, wh, resume=True)
+    assert snapshot(spark, wh) == expected
