@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.segments import segmented_window
 from starmart.plans.silver import dated_sales_frame, silver_frame
 from starmart.plans.star import current_products, current_star_sales, product_attrs
 
@@ -67,6 +68,28 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -
     return top.select(rank.alias("rank"), "product_number", "revenue", "lines")
 
 
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class every sold product A, B or C by the revenue of the products ranked before it.
+
+    A while those hold less than 80 % of all positive revenue, B below 95 %,
+    else C; products without positive revenue are always C.  Ranking and running
+    sum are split over tasks, so any number of products can be classed.
+    """
+    products = (silver_frame(spark, source_dir, "crm_sales_details").groupBy("product_number")
+                .agg(_sum_or_zero(F.col("sales_amount")).alias("revenue"))
+                .withColumns({"all": F.lit(0), "falling": -F.col("revenue"),
+                              "gain": F.greatest("revenue", F.lit(0).cast("bigint"))}))
+    ranked = segmented_window(products, ["all"], ["falling", "product_number"], row_number="rank",
+                              running_sums={"held": "gain"}, distinct_rows=True)
+    total = products.select(F.sum("gain").cast("decimal(30,0)")).scalar()
+    before = (F.col("held") - F.col("gain")).cast("decimal(30,0)") * 100
+    abc = (F.when((F.col("revenue") > 0) & (before < total * 80), "A")
+           .when((F.col("revenue") > 0) & (before < total * 95), "B").otherwise("C"))
+    share = F.col("held").cast("double") / F.nullif(total, F.lit(0)).cast("double")
+    return ranked.select("product_number", F.col("rank").cast("bigint").alias("rank"), "revenue",
+                         share.alias("cumulative_share"), abc.alias("abc_class"))
+
+
 def top_customers(star: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue customers of each country in star rows."""
     per_customer = (star.groupBy("country", "customer_id")
@@ -105,16 +128,12 @@ def yearly_category_revenue(star: DataFrame) -> DataFrame:
 
 def category_growth(star: DataFrame) -> DataFrame:
     """Revenue per (category, year) of star rows against the category's previous year."""
-    yearly = yearly_category_revenue(star)
-    cur, prev = yearly.alias("cur"), yearly.alias("prev")
-    joined = cur.join(prev, (F.col("cur.category") == F.col("prev.category"))
-                      & (F.col("cur.order_year") - 1 == F.col("prev.order_year")), "left")
-    growth = (F.col("cur.revenue") - F.col("prev.revenue")) / F.nullif(F.col("prev.revenue"), F.lit(0))
-    return joined.select(F.col("cur.category").alias("category"),
-                         F.col("cur.order_year").alias("order_year"),
-                         F.col("cur.revenue").alias("revenue"),
-                         F.col("prev.revenue").alias("prev_revenue"),
-                         growth.alias("growth"))
+    # One row per category and year: a small result, so its window is cheap.
+    w = Window.partitionBy("category").orderBy("order_year")
+    before = F.when(F.lag("order_year").over(w) == F.col("order_year") - 1, F.lag("revenue").over(w))
+    yearly = yearly_category_revenue(star).withColumn("prev_revenue", before)
+    growth = (F.col("revenue") - F.col("prev_revenue")) / F.nullif(F.col("prev_revenue"), F.lit(0))
+    return yearly.select("category", "order_year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
 def yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,13 +143,14 @@ def yoy_growth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def moving_avg_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-month moving average over a gap-free calendar of months."""
-    monthly = monthly_revenue(spark, source_dir).select("month", "revenue")
-    bounds = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
-                             .alias("month"))
-    filled = (calendar.join(monthly, "month", "left")
-              .select("month", F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue")))
+    sales = dated_sales(spark, source_dir).where(F.col("order_dt").isNotNull())
+    monthly = sales.groupBy(F.trunc("order_dt", "month").alias("first")).agg(
+        _sum_or_zero(F.col("sales_amount")).alias("held"))
     # One row per calendar month: bounded by the date span, not the data volume.
+    until = F.coalesce(F.add_months(F.lead("first").over(Window.orderBy("first")), -1), "first")
+    months = F.explode(F.sequence("first", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    filled = monthly.withColumn("until", until).select("first", "held", months).select(
+        "month", F.when(F.col("month") == F.col("first"), F.col("held")).otherwise(0).alias("revenue"))
     w = Window.orderBy("month").rowsBetween(-2, Window.currentRow)
     return filled.select("month", "revenue", F.avg("revenue").over(w).alias("moving_avg"))
 

@@ -9,8 +9,6 @@ strict item order, which emits each itemset of an order once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +66,11 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float =
     # Baskets reduced to frequent items feed three later stages: write them once.
     kept = items.join(singles.select("product_number"), "product_number", "left_semi")
     kept = kept.checkpoint(eager=True)
-    # Pairs of frequent items per order feed both the pair counts and the triples.
-    order_pairs = _pairs(kept).checkpoint(eager=True)
-    pairs = (order_pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-             .where(F.col("orders") >= min_orders))
+    pairs = (_pairs(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+             .where(F.col("orders") >= min_orders)).checkpoint(eager=True)
     # Triples (a < b < c) from order pairs (a, b) and (b, c) whose pairs are all frequent.
     fp = pairs.select("product_a", "product_b")
-    op = order_pairs.join(fp, ["product_a", "product_b"], "left_semi")
+    op = _pairs(kept).join(fp, ["product_a", "product_b"], "left_semi").checkpoint(eager=True)
     x, y = op.alias("x"), op.alias("y")
     triples = (x.join(y, (F.col("x.order_number") == F.col("y.order_number"))
                       & (F.col("x.product_b") == F.col("y.product_a")))
@@ -90,8 +86,3 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float =
     three = triple_counts.select(F.array("a", "b", "c").alias("items"), F.lit(3).alias("size"),
                                  "orders")
     return one.unionByName(two).unionByName(three)
-
-
-def min_orders_for(n_orders: int, min_support: float) -> int:
-    """Smallest order count meeting a support fraction (for callers with a known N)."""
-    return math.ceil(n_orders * min_support)

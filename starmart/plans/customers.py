@@ -14,7 +14,7 @@ from starmart.operators.segments import segmented_window
 from starmart.operators.surrogate import with_dense_key
 from starmart.plans.analytics import dated_sales
 from starmart.plans.silver import silver_frame
-from starmart.plans.star import current_star_sales, deduplicated_customers
+from starmart.plans.star import current_star_sales
 from starmart.functions.dates import parse_day_first
 
 AGE_BANDS = ((25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64"))
@@ -120,14 +120,11 @@ def age_band(age: Column) -> Column:
 
 def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and revenue by the customer's age band on the order date."""
-    star = current_star_sales(spark, source_dir).where(F.col("order_date").isNotNull()).alias("s")
-    people = deduplicated_customers(spark, source_dir).select(
-        "customer_id", parse_day_first(F.col("birthdate")).alias("born")).alias("c")
-    joined = star.join(people, F.col("s.customer_id") == F.col("c.customer_id"), "left")
-    band = age_band(_full_years(F.col("c.born"), F.col("s.order_date")))
-    return (joined.groupBy(band.alias("age_band"))
+    star = current_star_sales(spark, source_dir, carry=("birthdate",)).where(F.col("order_date").isNotNull())
+    band = age_band(_full_years(parse_day_first(F.col("birthdate")), F.col("order_date")))
+    return (star.groupBy(band.alias("age_band"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("s.sales_amount"), F.lit(0)).cast("bigint").alias("revenue")))
+                 F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue")))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.lines import drop_leading_bom, drop_trailing_cr, split_plain, split_quoted
+from starmart.plans.gold import gold_fact_sales, sales_fact
 from starmart.plans.silver import clean_sales, publish_silver
 from starmart.sources.catalog import Warehouse
+from starmart.session import checkpoint_root
 from starmart.sources.tables import FEED_TABLE, read_source
 
 # The nine sales columns in the standard order, with their types.
@@ -240,3 +242,33 @@ def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     feed_rows = latest_feed_rows(parse_lines(read_source(spark, source_dir, FEED_TABLE)))
     merged = upsert_silver_sales(spark, wh, feed_rows)
     return reconcile_merge(base, feed_rows, merged)
+
+
+def apply_deliveries(spark: SparkSession, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Bring silver sales and the sales fact up to date with delivered feed lines; return the fact.
+
+    Bad lines are added to the quarantine table.  The fact is resolved anew only
+    for orders that the lines touch; the dimensions stay.  Applying the same lines
+    again changes nothing, so an update that was stopped is simply run again.
+    """
+    checkpoint_root(spark)
+    bad = quarantine_lines(lines)
+    if warehouse.latest(spark, "bronze", QUARANTINE_TABLE):
+        warehouse.register(spark, "bronze", QUARANTINE_TABLE)
+        bad = bad.unionByName(warehouse.read(spark, "bronze", QUARANTINE_TABLE)).distinct()
+    warehouse.publish(bad, "bronze", QUARANTINE_TABLE)
+    rows = latest_feed_rows(parse_lines(lines)).checkpoint(eager=True)
+    sales = upsert_silver_sales(spark, warehouse, rows)
+    touched = rows.select(F.col("order_number").alias("touched")).distinct()
+    fact, same = warehouse.read(spark, "gold", "fact_sales"), F.col("order_number").eqNullSafe(F.col("touched"))
+    renewed = sales_fact(sales.join(touched, same, "left_semi"), warehouse.read(spark, "gold", "dim_products"),
+                         warehouse.read(spark, "gold", "dim_customer"))
+    warehouse.publish(fact.join(touched, same, "left_anti").unionByName(renewed), "gold", "fact_sales")
+    return warehouse.read(spark, "gold", "fact_sales")
+
+
+def daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from the extracts, then apply all delivered feed lines to it."""
+    wh = Warehouse.for_session(spark)
+    gold_fact_sales(spark, source_dir, wh)
+    return apply_deliveries(spark, wh, read_source(spark, source_dir, FEED_TABLE))

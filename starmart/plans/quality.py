@@ -20,6 +20,8 @@ from starmart.functions.text import trim_spaces
 from starmart.operators.frames import quoted
 from starmart.plans.gold import customer_dimension, product_dimension, sales_fact
 from starmart.plans.silver import CLEANERS, silver_frame
+from starmart.session import checkpoint_root
+from starmart.sources.catalog import Warehouse
 from starmart.sources.tables import SOURCE_TABLES, read_source
 
 COMPACT_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -51,29 +53,32 @@ def bronze_silver_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, blanks, padded values and distinct values.
 
-    All counts come from one aggregation pass over the table; the single
-    result row is then unpivoted.
+    The table is turned into narrow (column, value) rows and grouped once by
+    both, pre-aggregated in each task; every count follows from the distinct
+    values and how often they occur.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(quoted(f.name))
-        text = isinstance(f.dataType, StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(trim_spaces(c) == "") if text else F.lit(0).cast("bigint")).alias(f"b{i}"),
-            (F.count_if(c.startswith(" ") | c.endswith(" ")) if text
-             else F.lit(0).cast("bigint")).alias(f"p{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-        ]
-    row = df.agg(*aggs)
-    stats = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                 F.col(f"b{i}").alias("blank_count"), F.col(f"p{i}").alias("padded_count"),
-                 F.col(f"d{i}").alias("distinct_count"))
-        for i, f in enumerate(df.schema.fields)])).alias("s")
-    return row.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("row_count"),
-                      stats).select("table_name", "s.column_name", "row_count", "s.null_count",
-                                    "s.blank_count", "s.padded_count", "s.distinct_count")
+    fields = df.schema.fields
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.col(quoted(f.name)).cast("string").alias("value"))
+        for i, f in enumerate(fields)])).alias("p")
+    values = df.select(pairs).groupBy("p.place", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    text = F.col("place").isin([i for i, f in enumerate(fields) if isinstance(f.dataType, StringType)])
+    value, n = F.col("value"), F.col("n")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    stats = values.groupBy("place").agg(
+        F.sum("n").alias("row_count"), rows(value.isNull()).alias("null_count"),
+        rows(text & (trim_spaces(value) == "")).alias("blank_count"),
+        rows(text & (value.startswith(" ") | value.endswith(" "))).alias("padded_count"),
+        F.count("value").alias("distinct_count"))
+    names = df.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(f.name) for f in fields])).alias("place", "column_name"))
+    counts = ("row_count", "null_count", "blank_count", "padded_count", "distinct_count")
+    return names.join(stats, "place", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts])
 
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,3 +258,30 @@ def fact_multiplicity_check(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.count_if(F.col("pv") > 1).alias("multiplied_lines")) \
         .select("sales_lines", fact_rows.cast("bigint").alias("fact_rows"), "expected_rows",
                 "multiplied_lines")
+
+
+def sales_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every cleansed sales line before it enters the fact.
+
+    ``verdict`` names the first rule that a line breaks, or is ``accepted``.  A
+    rule that compares a missing value does not apply.  Accepted lines are
+    published as ``accepted_sales``, all others as ``rejected_sales``.
+    """
+    s = silver_frame(spark, source_dir, "crm_sales_details").alias("s")
+    p = (silver_frame(spark, source_dir, "crm_prd_info").select("product_number").distinct()
+         .withColumn("sold", F.lit(True)).alias("p"))
+    c = crm_customer_ids(spark, source_dir).distinct().withColumn("known", F.lit(True)).alias("c")
+    lines = (s.join(p, F.col("s.product_number") == F.col("p.product_number"), "left")
+             .join(c, F.col("s.customer_id") == F.col("c.customer_id"), "left"))
+    off = F.abs(F.col("sales_amount") - (F.col("quantity") * F.col("price")).cast("double")) > 0.005
+    verdict = (F.when(F.col("order_date").isNull(), "no_order_date")
+               .when(F.col("s.product_number").isNotNull() & F.col("sold").isNull(), "unknown_product")
+               .when(F.col("s.customer_id").isNotNull() & F.col("known").isNull(), "unknown_customer")
+               .when(F.col("sales_amount").isNull(), "no_amount")
+               .when(off, "amount_mismatch").otherwise("accepted"))
+    checkpoint_root(spark)
+    judged = lines.select("s.*", verdict.alias("verdict")).checkpoint(eager=True)
+    wh, passed = Warehouse.for_session(spark), F.col("verdict") == "accepted"
+    wh.publish(judged.where(passed), "silver", "accepted_sales")
+    wh.publish(judged.where(~passed), "silver", "rejected_sales")
+    return wh.read(spark, "silver", "accepted_sales").unionByName(wh.read(spark, "silver", "rejected_sales"))

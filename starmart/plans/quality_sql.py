@@ -169,3 +169,14 @@ SELECT count(*) AS sales_lines, (SELECT count(*) FROM ({FACT_SALES_SQL}) f) AS f
        CAST(sum(p * c) AS BIGINT) AS expected_rows, count(*) FILTER (WHERE p > 1) AS multiplied_lines
 FROM x
 """
+
+SALES_QUALITY_GATE_SQL = f"""
+SELECT s.*, CASE
+         WHEN order_date IS NULL THEN 'no_order_date'
+         WHEN product_number IN (SELECT product_number FROM ({ORPHAN_SALES_PRODUCTS_SQL}) o) THEN 'unknown_product'
+         WHEN customer_id IN (SELECT customer_id FROM ({ORPHAN_SALES_CUSTOMERS_SQL}) o) THEN 'unknown_customer'
+         WHEN sales_amount IS NULL THEN 'no_amount'
+         WHEN abs(sales_amount - quantity * price) > 0.005 THEN 'amount_mismatch'
+         ELSE 'accepted' END AS verdict
+FROM ({SILVER_SALES_SQL}) s
+"""

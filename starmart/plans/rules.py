@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.codes import (
-    COUNTRY_NAMES, CRM_GENDER, ERP_GENDER, MAINTENANCE_FLAG, MARITAL_STATUS, PRODUCT_LINE,
+    COUNTRY_NAMES, CRM_GENDER, ERP_GENDER, MAINTENANCE_FLAG, PRODUCT_LINE,
     first_known, recode,
 )
 from starmart.functions.dates import format_date, parse_compact_date, parse_date
@@ -27,7 +27,7 @@ from starmart.plans.gold import (
     CUSTOMER_KEY_ORDER, PRODUCT_KEY_ORDER, customer_attributes, product_attributes,
 )
 from starmart.operators.surrogate import with_dense_key
-from starmart.plans.silver import CUSTOMER_NAMES, silver_frame
+from starmart.plans.silver import CUSTOMER_NAMES, dated_sales_frame, silver_frame
 from starmart.sources.tables import read_source
 
 OUTCOME_COLUMNS = ("input_value", "output_value", "row_count")
@@ -61,12 +61,6 @@ def crm_gender_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
                      lambda c: recode(trim_spaces(c), CRM_GENDER))
 
 
-def marital_status_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Case-sensitive marital status decoding of the trimmed value."""
-    return _outcomes(spark, source_dir, "crm_cust_info", "cst_marital_status",
-                     lambda c: recode(trim_spaces(c), MARITAL_STATUS))
-
-
 def product_line_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Case-insensitive product line decoding."""
     return _outcomes(spark, source_dir, "crm_prd_info", "prd_line",
@@ -207,3 +201,19 @@ def product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     attrs = categorised_products(spark, source_dir)
     return with_dense_key(attrs, "product_key", PRODUCT_KEY_ORDER).select(
         "product_key", *attrs.columns)
+
+
+def delivery_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many sales lines each combination of delivery and lateness has.
+
+    The first rule that holds decides.  A comparison with a missing date holds
+    for no line, so such lines fall through to the rules below it.
+    """
+    sales = dated_sales_frame(spark, source_dir)
+    late = F.datediff("ship_dt", "due_dt")
+    outcome = (F.when(F.col("order_dt").isNull(), "undated")
+               .when(F.col("ship_dt") < F.col("order_dt"), "shipped before order")
+               .when(late > 0, F.when(late > 7, "over a week late").otherwise("late"))
+               .when(late <= 0, "on time")
+               .when(F.col("ship_dt").isNotNull(), "no due date").otherwise("not shipped"))
+    return sales.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))

@@ -93,3 +93,12 @@ LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON s.customer_id = {integer_text('c.customer_id
 """
 
 PUBLISHED_CUSTOMERS_SQL = SILVER_CUSTOMERS_SQL
+
+DELIVERY_OUTCOMES_SQL = f"""
+SELECT CASE WHEN o IS NULL THEN 'undated' WHEN s < o THEN 'shipped before order'
+            WHEN s - d > 7 THEN 'over a week late' WHEN s - d > 0 THEN 'late' WHEN s - d <= 0 THEN 'on time'
+            WHEN s IS NOT NULL THEN 'no due date' ELSE 'not shipped' END AS outcome, count(*) AS row_count
+FROM (SELECT {compact_date('sls_order_dt')} AS o, {compact_date('sls_ship_dt')} AS s,
+             {compact_date('sls_due_dt')} AS d FROM crm_sales_details) t
+GROUP BY outcome
+"""

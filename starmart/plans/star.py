@@ -117,17 +117,19 @@ def customer_dimension_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 *DIM_CUSTOMER_COLUMNS[2:])
 
 
-def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Resolve silver sales lines to one product version and one customer each.
 
     ``sales`` may carry the order date as a DATE column ``order_dt``;
-    otherwise the day-first text is read back.
+    otherwise the day-first text is read back.  ``carry`` names more customer
+    columns to add.
     """
     order_dt = (F.col("s.order_dt") if "order_dt" in sales.columns
                 else parse_day_first(F.col("s.order_date")))
     s = sales.alias("s")
     p = products.select("product_number", "category", "product_line").alias("p")
-    c = customers.select("customer_id", "country").alias("c")
+    c = customers.select("customer_id", "country", *carry).alias("c")
     joined = (s.join(p, F.col("s.product_number") == F.col("p.product_number"), "left")
                .join(c, F.col("s.customer_id") == F.col("c.customer_id"), "left"))
     return joined.select(
@@ -137,14 +139,15 @@ def star_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.coalesce(F.col("p.category"), F.lit(UNKNOWN)).alias("category"),
         F.coalesce(F.col("p.product_line"), F.lit(UNKNOWN)).alias("product_line"),
         F.coalesce(F.col("c.country"), F.lit(UNKNOWN)).alias("country"),
+        *[F.col(f"c.{name}") for name in carry],
     )
 
 
-def current_star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_star_sales(spark: SparkSession, source_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every silver sales line with its current product and de-duplicated customer."""
     return star_sales(dated_sales_frame(spark, source_dir),
                       current_products(spark, source_dir),
-                      deduplicated_customers(spark, source_dir))
+                      deduplicated_customers(spark, source_dir), carry)
 
 
 def sales_star_from_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

@@ -158,3 +158,18 @@ SELECT p.order_number, p.product_number, p.price, st.mean_price,
 FROM p JOIN st USING (product_number)
 WHERE abs(p.price - st.mean_price) > 3 * st.sd
 """
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH p AS (
+  SELECT product_number, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+  FROM ({SILVER_SALES_SQL}) s GROUP BY product_number
+), r AS (
+  SELECT *, row_number() OVER w AS rank, sum(greatest(revenue, 0)) OVER w AS held,
+         sum(greatest(revenue, 0)) OVER () AS total
+  FROM p WINDOW w AS (ORDER BY revenue DESC, product_number ROWS UNBOUNDED PRECEDING)
+)
+SELECT product_number, rank, revenue, CAST(held AS DOUBLE) / nullif(total, 0) AS cumulative_share,
+       CASE WHEN revenue > 0 AND (held - revenue) * 100 < total * 80 THEN 'A'
+            WHEN revenue > 0 AND (held - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""

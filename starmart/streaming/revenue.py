@@ -1,126 +1,86 @@
 """Revenue per order day, maintained from the landed feed as corrections arrive.
 
 Per sales key (trimmed order number, trimmed product number) only the latest
-line counts: greatest received_at, then file name, then line number.  The
-key's current line lives in Spark's state store (``applyInPandasWithState``);
-when a newer line arrives the operator emits a retraction of the old line's
-day and an addition for the new one.  A ``foreachBatch`` sink folds these
-deltas into a per-day snapshot written per batch id.  Re-reading a line
-that is already current emits nothing, so duplicates are harmless.
+line counts: greatest received_at, then file name, then line number.  Each batch
+saves the latest line of each of its keys.  Where an earlier batch saved a line
+of the same key, the day of the line that no longer counts is corrected.  The
+saved lines lie in ranges of the order number, so a batch reads only the files
+that may hold its orders.  All of it runs in Spark's own operators.
+
+A batch that runs again replaces what it wrote and reads only earlier batches.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.dates import parse_compact_date
 from starmart.functions.text import trim_spaces
-from starmart.session import ship_package
 from starmart.sources.markers import path_exists
 
-DELTA_SCHEMA = "order_day INT, d_lines BIGINT, d_revenue BIGINT, d_amounts BIGINT"
-STATE_SCHEMA = "order_day INT, amount BIGINT, version STRING"
-SNAPSHOT_SCHEMA = "order_day INT, lines BIGINT, revenue BIGINT, amounts BIGINT"
 BATCH = "batch_id"
+KEYS = ("order_key", "product_key")
 
 
-def _version(df: pd.DataFrame) -> pd.Series:
-    return (df["received"].astype(str) + "\x00" + df["file_name"].astype(str) + "\x00"
-            + df["line_no"].map(lambda n: f"{int(n):020d}"))
-
-
-def latest_line_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit day deltas when a newer line replaces the key's current line."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        v = _version(pdf)
-        i = v.idxmax()
-        cand = (pdf.at[i, "order_day"], pdf.at[i, "amount"], v[i])
-        if best is None or cand[2] > best[2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[2] >= best[2]:
-        return
-    rows = []
-
-    def _int(x):
-        return None if x is None or pd.isna(x) else int(x)
-
-    if old is not None:
-        amount = _int(old[1])
-        rows.append((_int(old[0]), -1, -(amount or 0), -1 if amount is not None else 0))
-    amount = _int(best[1])
-    rows.append((_int(best[0]), 1, amount or 0, 1 if amount is not None else 0))
-    state.update((_int(best[0]), amount, best[2]))
-    yield pd.DataFrame(rows, columns=["order_day", "d_lines", "d_revenue", "d_amounts"]).astype(
-        {"order_day": "Int32", "d_lines": "int64", "d_revenue": "int64", "d_amounts": "int64"})
-
-
-def revenue_deltas(landed: DataFrame) -> DataFrame:
-    """Streaming day deltas from landed rows (see module docstring)."""
-    ship_package(landed.sparkSession)
-    keyed = landed.select(
-        trim_spaces(F.col("sls_ord_num")).alias("order_key"),
-        trim_spaces(F.col("sls_prd_key")).alias("product_key"),
-        F.unix_date(parse_compact_date(F.col("sls_order_dt"))).alias("order_day"),
-        F.col("sls_sales").cast("bigint").alias("amount"),
-        F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("received"),
-        "file_name", "line_no")
-    return keyed.groupBy("order_key", "product_key").applyInPandasWithState(
-        latest_line_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def keyed_lines(landed: DataFrame) -> DataFrame:
+    """Landed rows by sales key: ``line`` (order date and amount) and its ``version``."""
+    return landed.select(
+        trim_spaces(F.col("sls_ord_num")).alias("order_key"), trim_spaces(F.col("sls_prd_key")).alias("product_key"),
+        F.struct(parse_compact_date(F.col("sls_order_dt")).alias("order_date"),
+                 F.col("sls_sales").cast("bigint").alias("amount")).alias("line"),
+        F.struct("received_at", "file_name", "line_no").alias("version"))
 
 
 class DailyTotalsSink:
-    """``foreachBatch`` function folding day deltas into per-day snapshots."""
+    """``foreachBatch`` function that keeps totals per order day up to date."""
 
     def __init__(self, out_dir: str):
-        self.out = out_dir
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The snapshot of the batch before ``batch_id`` (one row per day)."""
-        if batch_id > 0:
-            last = os.path.join(self.out, f"{BATCH}={batch_id - 1}")
-            if path_exists(spark, last):
-                return spark.read.schema(SNAPSHOT_SCHEMA).parquet(last)
-        if not path_exists(spark, self.out):
-            return None
-        # Fallback when batch ids were skipped: the newest earlier snapshot.
-        snaps = spark.read.parquet(self.out).where(F.col(BATCH) < batch_id)
-        last = snaps.select(F.max(BATCH)).first()[0]
-        if last is None:
-            return None
-        return snaps.where(F.col(BATCH) == last).drop(BATCH)
-
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        agg = deltas.groupBy("order_day").agg(
-            F.sum("d_lines").alias("lines"), F.sum("d_revenue").alias("revenue"),
-            F.sum("d_amounts").alias("amounts"))
-        prev = self.previous(spark, batch_id)
-        merged = agg if prev is None else prev.unionByName(agg)
-        totals = (merged.groupBy("order_day")
-                  .agg(F.sum("lines").cast("bigint").alias("lines"),
-                       F.sum("revenue").cast("bigint").alias("revenue"),
-                       F.sum("amounts").cast("bigint").alias("amounts"))
-                  .where(F.col("lines") > 0))
-        totals.write.mode("overwrite").parquet(os.path.join(self.out, f"{BATCH}={batch_id}"))
+        self.lines, self.days = os.path.join(out_dir, "lines"), os.path.join(out_dir, "days")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Save the batch's latest lines; return what they add to each day and take from it."""
+        spark, own = batch.sparkSession, os.path.join(self.lines, f"{BATCH}={batch_id}")
+        latest = batch.groupBy(*KEYS).agg(F.max_by("line", "version").alias("line"), F.max("version").alias("version"))
+        latest.repartitionByRange(*KEYS).write.mode("overwrite").parquet(own)
+        new = spark.read.parquet(own)
+        low, high = new.agg(F.min("order_key"), F.max("order_key")).first()
+        order = F.col("order_key")
+        held = spark.read.parquet(self.lines).where(
+            (F.col(BATCH) < batch_id) & (order.isNull() | order.between(F.lit(low), F.lit(high))))
+        h, n = held.alias("h"), new.select(*KEYS).alias("n")
+        same = [F.col(f"h.{k}").eqNullSafe(F.col(f"n.{k}")) for k in KEYS]
+        earlier = h.join(n, same[0] & same[1], "left_semi").drop(BATCH).withColumn("earlier", F.lit(True))
+        old = F.when(F.col("earlier"), F.col("version"))
+        return (earlier.unionByName(new.withColumn("earlier", F.lit(False))).groupBy(*KEYS)
+                .agg(F.max_by("line", "version").alias("now"), F.max_by("line", old).alias("before"))
+                .select(F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("line")),
+                                          F.struct(F.lit(-1).alias("sign"), F.col("before").alias("line")))).alias("c"))
+                .where("c.line IS NOT NULL")
+                .select("c.line.order_date", F.col("c.sign").cast("bigint").alias("lines"),
+                        (F.col("c.sign") * F.coalesce("c.line.amount", F.lit(0))).alias("revenue"),
+                        F.when(F.col("c.line.amount").isNotNull(), F.col("c.sign")).otherwise(0)
+                        .cast("bigint").alias("amounts")))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, totals = batch.sparkSession, self.changes(batch, batch_id)
+        if path_exists(spark, self.days):
+            earlier = spark.read.parquet(self.days).where(F.col(BATCH) < batch_id)
+            last = earlier.select(F.max(BATCH)).first()[0]
+            if last is not None:
+                totals = totals.unionByName(earlier.where(F.col(BATCH) == last).drop(BATCH))
+        totals = totals.groupBy("order_date").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "revenue", "amounts")]).where("lines > 0")
+        totals.write.mode("overwrite").parquet(os.path.join(self.days, f"{BATCH}={batch_id}"))
 
 
 def start_revenue_by_day(landed: DataFrame, out_dir: str, checkpoint_dir: str, *,
                          available_now: bool = True) -> StreamingQuery:
     """Start the revenue stream over a stream of landed rows."""
-    writer = (revenue_deltas(landed).writeStream.foreachBatch(DailyTotalsSink(out_dir))
+    writer = (keyed_lines(landed).writeStream.foreachBatch(DailyTotalsSink(out_dir))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -128,9 +88,8 @@ def start_revenue_by_day(landed: DataFrame, out_dir: str, checkpoint_dir: str, *
 
 
 def revenue_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest snapshot: lines and revenue per order day (NULL day is one group)."""
-    snaps = spark.read.parquet(out_dir)
-    last = snaps.select(F.max(BATCH)).first()[0]
-    return (snaps.where(F.col(BATCH) == last)
-            .select(F.date_from_unix_date("order_day").alias("order_date"), "lines",
-                    F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue")))
+    """The latest totals: lines and revenue per order day (a missing day is one group)."""
+    days = spark.read.parquet(os.path.join(out_dir, "days"))
+    last = days.select(F.max(BATCH)).first()[0]
+    return days.where(F.col(BATCH) == last).select(
+        "order_date", "lines", F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue"))

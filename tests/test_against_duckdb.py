@@ -51,6 +51,9 @@ CASES = {
                                  star_sql.QUANTITY_PIVOT_LINE_YEAR_SQL),
     "shipping_lead_time_stats": (analytics.shipping_lead_time_stats,
                                  star_sql.SHIPPING_LEAD_TIME_STATS_SQL),
+    "product_abc_classes": (analytics.product_abc_classes, star_sql.PRODUCT_ABC_CLASSES_SQL),
+    "sales_quality_gate": (quality.sales_quality_gate, quality_sql.SALES_QUALITY_GATE_SQL),
+    "delivery_outcomes": (rules.delivery_outcomes, rules_sql.DELIVERY_OUTCOMES_SQL),
     "late_shipments": (analytics.late_shipments, star_sql.LATE_SHIPMENTS_SQL),
     "heavy_hitter_products": (analytics.heavy_hitter_products, star_sql.HEAVY_HITTER_PRODUCTS_SQL),
     "price_outliers": (analytics.price_outliers, star_sql.PRICE_OUTLIERS_SQL),

@@ -159,7 +159,7 @@ def test_revenue_stream_recovers_from_a_failed_batch(spark, tmp_path):
     ingest.start_ingest(spark, arrivals, out, str(tmp_path / "ck1")).awaitTermination()
     rev, ck = str(tmp_path / "rev"), str(tmp_path / "ck2")
     landed = ingest.read_landing_stream(spark, out, max_files_per_trigger=1)
-    first = (revenue.revenue_deltas(landed).writeStream.foreachBatch(FailingTotals(rev))
+    first = (revenue.keyed_lines(landed).writeStream.foreachBatch(FailingTotals(rev))
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
     with pytest.raises(Exception):
         first.awaitTermination()
