@@ -15,12 +15,13 @@ next values, last-row flag) exactly, with bounded tasks:
    This table has about one row per segment plus one per slice boundary.
 4. Carry the summaries forward over the slices of a segment (a segment has
    at most as many slices as there are partitions) and join the carry back.
+   Segment keys and slice are packed in one struct, in which NULLs are equal, so
+   the join finds the rows where the window functions left them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from starmart.operators.surrogate import _COPY, range_partitioned, sort_order, w
 from starmart.session import checkpoint_root
 
 _SLICE = "__slice"
+_PLACE = "__place"
 _RN = "__rn"
 _ROWS = "__rows"
 _ROWS_BEFORE = "__rows_before"
@@ -80,9 +82,10 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
         order = [*order, F.col(_COPY).asc()]
     staged = (range_partitioned(source, [*sort_order(keys), *order], partitions)
               .withColumn(_SLICE, F.spark_partition_id()))
-    staged = staged.checkpoint(eager=True)
+    staged = staged.checkpoint(eager=True).withColumn(
+        _PLACE, F.struct(*[_c(k).alias(f"k{i}") for i, k in enumerate(keys)], _c(_SLICE)))
 
-    w = Window.partitionBy(*[_c(k) for k in keys], _c(_SLICE)).orderBy(*order)
+    w = Window.partitionBy(_c(_PLACE)).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_cols = {_RN: F.row_number().over(w)}
     for out, src in running_sums.items():
@@ -106,11 +109,12 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     if following:
         aggs.append(F.min_by(F.struct(*[_c(s).alias(o) for o, s in following.items()]),
                              order_struct).alias(_FIRST))
-    summary = staged.groupBy(*[_c(k) for k in keys], _c(_SLICE)).agg(*aggs)
+    summary = staged.groupBy(_c(_PLACE)).agg(*aggs)
 
-    ws = Window.partitionBy(*[_c(k) for k in keys]).orderBy(_c(_SLICE))
+    place = F.col(_PLACE)
+    ws = Window.partitionBy(*[place[f"k{i}"] for i in range(len(keys))]).orderBy(place[_SLICE])
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [*[_c(k) for k in keys], _c(_SLICE), _c(_ROWS),
+    carry_cols = [_c(_PLACE), _c(_ROWS),
                   F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_ROWS_BEFORE)]
     for out in running_sums:
         carry_cols.append(F.coalesce(F.sum(f"__total_{out}").over(before), F.lit(0))
@@ -119,13 +123,11 @@ def segmented_window(df: DataFrame, partition_by: Sequence[str], order_by: Seque
         carry_cols.append(F.lag(_c(_LAST)).over(ws).alias(_PREV_LAST))
     if following:
         carry_cols.append(F.lead(_c(_FIRST)).over(ws).alias(_NEXT_FIRST))
-    carry_cols.append(F.lead(_c(_SLICE)).over(ws).isNull().alias("__last_slice"))
+    carry_cols.append(F.lead(place[_SLICE]).over(ws).isNull().alias("__last_slice"))
     carry = summary.select(*carry_cols)
 
     a, b = local.alias("a"), carry.alias("b")
-    cond = reduce(lambda x, y: x & y,
-                  [F.col(f"a.`{k}`").eqNullSafe(F.col(f"b.`{k}`")) for k in keys + [_SLICE]])
-    joined = a.join(b, cond, "inner")
+    joined = a.join(b, F.col(f"a.{_PLACE}") == F.col(f"b.{_PLACE}"), "inner")
 
     out_cols = [F.col(f"a.`{c}`") for c in df.columns]
     if row_number:

@@ -48,3 +48,26 @@ def test_star_has_no_python_and_no_single_partition(spark):
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     plan = executed_plan(analytics.top_customers_per_country(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_running_totals_move_the_orders_once_after_slicing(spark):
+    from starmart.operators.segments import segmented_window
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    rows = spark.range(1000).selectExpr("if(id % 7 = 0, null, id % 7) AS customer", "id AS day", "1 AS amount")
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        out = segmented_window(rows, ["customer"], ["day"], running_sums={"total": "amount"}, distinct_rows=True)
+        assert out.groupBy("customer").agg({"total": "max"}).where("customer IS NULL").first()[1] == 143
+        large = [line for line in physical_plan(out).split("\n") if "Exchange hashpartitioning" in line]
+        assert len(large) <= 4  # the rows once; their summary for its sum, its carry and the join
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+
+
+def test_yearly_growth_and_moving_average_scan_sales_once(spark):
+    for job in (analytics.yoy_growth_by_category, analytics.moving_avg_monthly_revenue):
+        plan = physical_plan(job(spark, data_dir("sf0.001")))
+        assert sum("Scan parquet" in line and "sls_sales" in line for line in plan.split("\n")) == 1
