@@ -29,7 +29,7 @@ from starmart.llm.frames import map_arrow, read, saved
 from starmart.llm.words import PUNCTUATION, Memo, find, slices
 
 #: Labelled documents of each kind that train the dictionaries, at most.
-TOXIC_DOCS, ORDINARY_DOCS = 3_000, 9_000
+TOXIC_DOCS, ORDINARY_DOCS = 3_000, 20_000
 #: Bytes of a dictionary that are its own, and bytes that both share.
 OWN, SHARED = 4_096, 49_152
 #: An opening is typical if toxic documents have it so many times as often, and so many of them.
