@@ -40,6 +40,8 @@ WINDOW = 64
 SEED_DOCS, SEED_ROUNDS, ROUNDS = 600, 25, 2
 
 _END = mix(np.array([5], np.uint64))  # the end token, as a word hash
+_LETTERS = np.arange(256, dtype=np.uint64)
+_LETTERS[65:91] += np.uint64(32)  # A-Z count as a-z, as in the hashes, so that a word has one class
 
 
 @dataclass
@@ -53,8 +55,8 @@ class States:
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and classes of all words with one end token after each text, and the texts' bounds."""
-    last = words.data[words.ends - 1].astype(np.uint64)
-    before = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
+    last = _LETTERS[words.data[words.ends - 1]]
+    before = _LETTERS[words.data[np.maximum(words.ends - 2, words.starts)]]
     kinds = (mix(last << np.uint64(8) | before) % np.uint64(CLASSES)).astype(np.int32)
     ends = words.bounds[1:]
     return (np.insert(words.hashes, ends, _END[0]), np.insert(kinds, ends, 0),

@@ -212,6 +212,20 @@ def test_likelihood_is_a_distribution_and_beats_single_tokens(docs):
     assert better and all_of == docs.where("doc_id % 7 = 2").count()
 
 
+def test_each_word_is_counted_once_whatever_its_capitals(spark, monkeypatch):
+    spellings = ("to", "To", "TO", "tO", "Again", "AGAIN", "again", "x", "X")  # made up for the test
+    rows = [(k, " ".join(spellings[(k * j) % 9] for j in range(1, 2 + k % 5))) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    seen = collections.Counter(w for k, text in rows if k % 7 != 2 for w in [*lower(text).split(), None])
+    size = sum(seen.values()) + len(seen) + 1
+    for head in (likelihood.HEAD, 1):  # counts from the broadcast table, and from the join
+        monkeypatch.setattr(likelihood, "HEAD", head)
+        for r in likelihood.score_texts(docs, F.col("doc_id") % 7 == 2).collect():
+            words = [*lower(rows[r.doc_id][1]).split(), None]
+            assert (r.n_tokens, r.n_known) == (len(words), sum(w in seen for w in words))
+            assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / size) for w in words), rel_tol=1e-9)
+
+
 def test_classifiers_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
