@@ -74,13 +74,13 @@ def _memo(path: str) -> Memo:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, words and tokens.  A-Z count as a-z, as lower-cased text would."""
+    """Per row of ``docs``: its id, words and tokens.  Words are split as written, capitals and all."""
     def count(batches):
         memo = _memo(vocabulary)
         for batch in batches:
             words, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for _, data, offsets in slices(batch.column(1)):
-                found = find(data, offsets)
+                found = find(data, offsets, fold=False)
                 each, _ = memo.encode(found)
                 sums = np.append(0, np.cumsum(each, dtype=np.int64))[found.bounds]
                 words.append(found.counts)

@@ -3,8 +3,9 @@
 A text column arrives as one contiguous UTF-8 buffer.  Words are runs of bytes
 outside a separator class, found with byte masks; their hashes come from one
 running polynomial sum over the buffer, so no Python loop touches a word.
-Two different words share a 64-bit hash with probability about 2**-58, and A-Z
-count as a-z, the only letters that any of the jobs folds.
+Two different words share a 64-bit hash with probability about 2**-58.  A-Z
+count as a-z, the only letters that any of the jobs folds, unless it asks for
+words as written.
 """
 
 from __future__ import annotations
@@ -117,11 +118,13 @@ KINDS[0x30:0x3A] = 2
 KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 
 
-def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES, kinds: bool = False) -> Words:
+def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES, kinds: bool = False,
+         fold: bool = True) -> Words:
     """Find and hash the words of the texts that ``offsets`` cuts out of ``data``.
 
     With ``kinds``, words are also cut where ASCII letters, digits and
     punctuation meet, but not beside an apostrophe, a bar or other characters.
+    Without ``fold``, words that differ in capitals have different hashes.
     """
     n = len(data)
     inside = np.ones(256, bool)
@@ -137,7 +140,7 @@ def find(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES, kind
     ends = np.flatnonzero(word[:-1] & (cut | ~word[1:]))
     up, down = _power_tables(n)
     running = np.zeros(n + 1, np.uint64)
-    np.cumsum(_FOLDED[data] * up[:n], out=running[1:])
+    np.cumsum((_FOLDED if fold else _VALUES)[data] * up[:n], out=running[1:])
     hashes = mix((running[ends] - running[starts]) * down[starts])
     return Words(data, np.searchsorted(starts, offsets), starts, ends, hashes)
 

@@ -188,6 +188,15 @@ def test_trie_counts_match_a_plain_forward_pass():
     assert token_counts.trie_counts(words, scores) == [plain(w) for w in words]
 
 
+def test_each_spelling_has_its_own_token_count(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = ["rereha The THE", "Rereha the", "REREHA rereha tHE", "the Rereha"]  # made up for the test
+    scores = token_counts.rank_scores(path)
+    want = {k: sum(token_counts.trie_counts([b" " + w.encode()], scores)[0] for w in t.split()) for k, t in enumerate(texts)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(rows, path).collect()} == want
+
+
 def test_boilerplate_lines_match_exact_counts(docs):
     sites = collections.defaultdict(set)
     for r in docs.where("source IS NOT NULL").collect():
