@@ -235,6 +235,17 @@ def test_each_word_is_counted_once_whatever_its_capitals(spark, monkeypatch):
             assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / size) for w in words), rel_tol=1e-9)
 
 
+def test_phrases_seen_once_count_as_evidence(spark):
+    # Made up for the test: all words are common, but each order of them occurs once.
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(np.random.default_rng(seed).permutation(words)) for seed in range(8)]
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = [texts[0], " ".join(np.random.default_rng(99).permutation(words))]
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(rows, model, "text", "doc_id").collect()}
+    assert found[0] < 0.7 * found[1]
+
+
 def test_classifiers_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
