@@ -10,7 +10,8 @@ stuttering all look unlikely, while rare words of good prose don't.
 Counts, continuation counts and context weights are grouped sums over hash
 partitions of the n-grams.  The count tables are then cut into shards by key
 and broadcast; their size is bounded, because at most ``SAMPLE_WORDS`` words of
-at most ``SAMPLE_DOCS`` trusted documents train the model.  The n-grams of each
+at most ``SAMPLE_DOCS`` trusted documents train the model.  Beyond that, the longest
+texts give only their first words, and every text still has its part.  The n-grams of each
 document join the shards where the document lies, so no text is shuffled.
 
 A document is rejected if its perplexity lies above the ``KEEP`` quantile of
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import fresh, map_arrow, read, saved, small_side
@@ -193,6 +194,17 @@ def perplexities(docs: DataFrame, model: Model, text: str = "text", *keep: str |
     return map_arrow(rows, score, f"{kept}, n_words long, perplexity double")
 
 
+def _share(lengths: list[tuple[int, int]], room: int) -> int:
+    """Words that each text may give, so that all together give at most ``room``; ``lengths``: words, texts."""
+    left = sum(texts for _, texts in lengths)
+    for words, texts in sorted(lengths):
+        if words * left > room:
+            return max(1, room // left)
+        room -= words * texts
+        left -= texts
+    return max((words for words, _ in lengths), default=0) + 1
+
+
 def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
           lang: str = "lang", keep: float = KEEP) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``accepted``.
@@ -204,9 +216,10 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     learned = F.pmod(F.xxhash64("trusted_id"), F.lit(2)) == 0
     chosen = saved(trusted.where(learned).orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(SAMPLE_DOCS))
     sample = docs.select(F.col(doc_id).alias("trusted_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "trusted_id")
-    length = F.sum(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))).over(
-        Window.orderBy(F.xxhash64("trusted_id"), "trusted_id", "text").rowsBetween(Window.unboundedPreceding, 0))
-    model = train(saved(sample.withColumn("words", length).where(F.col("words") <= SAMPLE_WORDS).select("text")))
+    sample = saved(sample.select("text", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("words")))
+    most = _share([tuple(r) for r in sample.groupBy("words").count().collect()], SAMPLE_WORDS)
+    begun = F.array_join(F.slice(F.split("text", r"\s+"), 1, most), " ")
+    model = train(sample.select(F.when(F.col("words") > most, begun).otherwise(F.col("text")).alias("text")))
     scores = saved(perplexities(docs, model, text, F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang")))
     judges = scores.join(trusted.join(chosen, "trusted_id", "left_anti"), F.col("doc_id") == F.col("trusted_id"))
     levels = judges.where("n_words > 0").groupBy(F.col("lang").alias("of")).agg(

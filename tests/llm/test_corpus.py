@@ -246,6 +246,19 @@ def test_phrases_seen_once_count_as_evidence(spark):
     assert found[0] < 0.7 * found[1]
 
 
+def test_one_very_long_text_leaves_room_for_the_others(spark, monkeypatch):
+    assert quality._share([(10, 3), (1000, 1)], 100) == 70 and quality._share([(10, 3)], 30) == 11
+    monkeypatch.setattr(quality, "SAMPLE_WORDS", 1_000)
+    order = F.xxhash64("doc_id")
+    ids = spark.range(60).toDF("doc_id")
+    first = ids.where(F.pmod(order, F.lit(2)) == 0).orderBy(order).first().doc_id
+    # Made up for the test: the first text of the sample is longer than all that the sample may hold.
+    rows = [(k, "the cat sat on the mat " * (400 if k == first else 2), "en") for k in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "zx qq vv 77 ## zx", "en")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.judge(docs, ids).collect()}
+    assert found[60].perplexity > 2 * found[59].perplexity and not found[60].accepted
+
+
 def test_classifiers_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
