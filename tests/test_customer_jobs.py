@@ -97,3 +97,15 @@ def test_recommended_products_are_new_to_the_customer(spark):
     assert offers.count() > 0
     assert offers.join(bought, ["customer_id", "product_number"], "left_semi").count() == 0
     assert offers.groupBy("customer_id", "rank").count().where("count > 1 OR rank > 5").count() == 0
+
+
+def test_heavy_buyers_get_all_their_offers(spark):
+    source = data_dir("sf0.001")
+    sales = silver_frame(spark, source, "crm_sales_details").where("customer_id IS NOT NULL")
+    had = {r.customer_id: r.n for r in sales.groupBy("customer_id").agg(
+        F.count_distinct("product_number").alias("n")).collect()}
+    items = sales.select("product_number").distinct().count()
+    got = {r.customer_id: r["count"] for r in next_orders.customer_product_recommendations(
+        spark, source, k=1).groupBy("customer_id").count().collect()}
+    assert max(had.values()) > 10
+    assert got == {c: 1 for c, n in had.items() if n < items}
