@@ -270,6 +270,23 @@ def test_classifiers_on_held_out_labels(spark):
     assert dict(map(tuple, toxic))[1] > 0.75 and dict(map(tuple, toxic))[0] < 0.03
 
 
+def test_rare_toxic_words_and_toxic_passages_of_ordinary_words_are_found(spark):
+    # Made up for the test: syllables stand for words, and one word and one order of common words for abuse.
+    random = np.random.default_rng(11)
+    common = sorted({"".join(random.choice(list("bdfgklmnprst")) + random.choice(list("aeiou")) for _ in range(3))
+                     for _ in range(400)})
+    rows = []
+    for k in range(900):
+        words = list(random.choice(common, 30))
+        kind = "word" if k % 90 == 0 else "passage" if k % 9 == 1 else "none"
+        words[10:10] = {"word": ["zwyxhqvj"], "passage": common[50:53], "none": []}[kind]
+        rows.append((k, " ".join(words), int(kind != "none"), kind))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, kind string")
+    found = toxicity.score_toxicity(docs, docs.select("doc_id", "toxic"), F.col("doc_id") % 5 == 1).join(docs, "doc_id")
+    rates = dict(map(tuple, found.groupBy("kind").agg(F.avg("predicted")).collect()))
+    assert rates["word"] == 1 and rates["passage"] > 0.95 and rates["none"] < 0.02
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_rows_have_defined_results(spark, odd, empty, tmp_path):
     rows = odd.limit(0) if empty else odd
