@@ -6,8 +6,8 @@ in the documents; a document's weight sums the gains of its features.  Adding
 repeatable Gumbel noise and keeping the highest scores draws documents without
 replacement, in proportion to their weights.
 
-Each text is scanned once.  Its words, joined by single spaces, get a running CRC
-that is stored at every byte.  The CRC of a run of words then follows from two
+A scan goes over each byte once.  The words of a text, joined by single spaces, get a
+running CRC that is stored at every byte.  The CRC of a run of words then follows from two
 prefixes: the first, shifted over the GF(2) polynomials by the length of the run,
 cancels out of the second.  So longer runs cost no further scan of their bytes.
 

@@ -57,6 +57,11 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((running[length:] - running[:-length]) * down[:n - length + 1])
 
 
+def byte_runs(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` bytes, as written."""
+    return runs(_VALUES[data], length)
+
+
 @dataclass
 class Words:
     """The words of consecutive texts: text i has words bounds[i] to bounds[i + 1]."""
