@@ -185,7 +185,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     pieces, spans, width = _pieces(docs, length), None, 1 << length.bit_length()
     while True:
         pieces = saved(pieces)
-        often = pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        # Written first, so that the join can split the pieces of a frequent core over several tasks.
+        often = saved(pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
         pieces = saved(pieces.join(often, "core", "left_semi"))
         kinds = saved(pieces.groupBy("core", "piece").agg(
             F.count("*").alias("n"), F.min(F.struct("owner", "at", "strings", "ahead")).alias("place")))
