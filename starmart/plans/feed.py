@@ -271,4 +271,7 @@ def daily_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from the extracts, then apply all delivered feed lines to it."""
     wh = Warehouse.for_session(spark)
     gold_fact_sales(spark, source_dir, wh)
-    return apply_deliveries(spark, wh, read_source(spark, source_dir, FEED_TABLE))
+    lines = read_source(spark, source_dir, FEED_TABLE)
+    # A new warehouse has no bad lines yet, whatever an earlier one left behind.
+    wh.publish(quarantine_lines(lines.where("false")), "bronze", QUARANTINE_TABLE)
+    return apply_deliveries(spark, wh, lines)

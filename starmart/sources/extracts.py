@@ -34,11 +34,13 @@ SALES_TYPES = {"sls_ord_num": "string", "sls_prd_key": "string", "sls_cust_id":
                **dict.fromkeys(("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
                                 "sls_price"), "int")}
 
-# The six extracts, bronze table name -> file below the source root.  Sales is the only typed extract.
+# The six extracts, bronze table name -> file below the source root.  Only sales has its types inferred;
+# customer ids are widened, so that larger ones to come don't change the table.
 SOURCES = (
     SourceSpec("crm_cust_info", "source_crm/cust_info.csv"),
     SourceSpec("crm_prd_info", "source_crm/prd_info.csv"),
-    SourceSpec("crm_sales_details", "source_crm/sales_details.csv", types=SALES_TYPES),
+    SourceSpec("crm_sales_details", "source_crm/sales_details.csv", infer=True,
+               casts={"sls_cust_id": "bigint"}),
     SourceSpec("erp_cust_az12", "source_erp/CUST_AZ12.csv"),
     SourceSpec("erp_loc_a101", "source_erp/LOC_A101.csv"),
     SourceSpec("erp_px_cat_g1v2", "source_erp/PX_CAT_G1V2.csv"),

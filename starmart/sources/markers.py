@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,6 +32,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to ``path`` unless that exists; the folder takes its name only once it is complete."""
+    spark = df.sparkSession
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        draft = hpath.getParent().suffix(f"/_{uuid.uuid4().hex}")  # readers skip names that start like this
+        df.write.parquet(draft.toString())
+        fs.rename(draft, hpath)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a marker file; it takes its name only once it is written."""
     fs, hpath = _fs(spark, path)

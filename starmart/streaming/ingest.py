@@ -12,9 +12,13 @@ Each micro-batch, in ``FeedIngestSink``:
    rows to the landing folder and the bad ones to the quarantine folder,
    both in a sub-folder for this batch id.
 
-Every write replaces the sub-folder of its batch id and the registry is
-read only for earlier batch ids, so a batch that Spark re-runs after a stop
-rewrites the same rows: nothing is lost or doubled.
+The registry is read only for earlier batch ids, so a batch that Spark re-runs
+after a stop finds the same rows.  Landed and bad lines appear all at once, and a
+sub-folder that is complete is never written again: streams that follow these
+folders meet each line exactly once.
+
+The folder ``arrived`` notes for each batch the latest ``received_at`` among all
+its lines, also those that were dropped: how far time has moved on.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.feed import DELIVERY, SALES_FIELDS, classify_lines
-from starmart.sources.markers import path_exists
+from starmart.sources.markers import path_exists, write_once
 
 LINES_SCHEMA = "file_name STRING, received_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 BATCH = "batch_id"
@@ -50,6 +54,7 @@ class FeedIngestSink:
         self.registry = os.path.join(out_dir, "deliveries")
         self.headers = os.path.join(out_dir, "headers")
         self.held = os.path.join(out_dir, "held")
+        self.arrived = os.path.join(out_dir, "arrived")
 
     @staticmethod
     def _earlier(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
@@ -85,12 +90,13 @@ class FeedIngestSink:
         accepted.write.mode("overwrite").parquet(os.path.join(self.registry, f"{BATCH}={batch_id}"))
         kept = self.with_headers(batch.join(accepted, list(DELIVERY), "left_semi"), batch_id)
         classified = classify_lines(kept).persist()
-        (classified.where(F.col("status") == "good")
-         .select("file_name", "line_no", "received_at", *SALES_FIELDS)
-         .write.mode("overwrite").parquet(os.path.join(self.landing, f"{BATCH}={batch_id}")))
-        (classified.where(F.col("status").isin("field_count", "bad_number"))
-         .select(*DELIVERY, "line_no", "line", F.col("status").alias("reason"))
-         .write.mode("overwrite").parquet(os.path.join(self.quarantine, f"{BATCH}={batch_id}")))
+        good = classified.where(F.col("status") == "good").select("file_name", "line_no", "received_at", *SALES_FIELDS)
+        bad = classified.where(F.col("status").isin("field_count", "bad_number")).select(
+            *DELIVERY, "line_no", "line", F.col("status").alias("reason"))
+        latest = batch.agg(F.max("received_at").alias("latest"), F.lit(good.isEmpty()).alias("nothing_landed"))
+        write_once(bad, os.path.join(self.quarantine, f"{BATCH}={batch_id}"))
+        write_once(latest, os.path.join(self.arrived, f"{BATCH}={batch_id}"))
+        write_once(good, os.path.join(self.landing, f"{BATCH}={batch_id}"))
         classified.unpersist()
         accepted.unpersist()
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.plans import feed
+from starmart.sources.catalog import Warehouse
 from tests.conftest import data_dir
 
 FIELDS = feed.SALES_FIELDS
@@ -240,3 +241,11 @@ def test_trailing_line_break_is_no_number(spark):
 
     rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",)], "v string")
     assert [r[0] for r in rows.select(integer_value(F.col("v"))).collect()] == [12, None, None]
+
+
+def test_a_new_warehouse_starts_with_an_empty_quarantine(spark):
+    for tables in ("sf0.001", "odd"):
+        feed.daily_warehouse_update(spark, data_dir(tables))
+        bad = Warehouse.for_session(spark).read(spark, "bronze", feed.QUARANTINE_TABLE)
+        lines = spark.read.parquet(data_dir(tables) + "/sales_extract_lines.parquet")
+        assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, feed.quarantine_lines(lines).collect()))

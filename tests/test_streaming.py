@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import feed
 from starmart.streaming import ingest, revenue
+from starmart.streaming.invoices import issued_documents, start_order_invoices
 from starmart.streaming.late import late_lines, start_late_lines
 
 SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
@@ -106,6 +107,77 @@ def test_crash_inside_a_batch_is_repaired_on_restart(spark, tmp_path):
     assert got == expected_landing(spark, [r for b in batches for r in b])
 
 
+class LateCrash(ingest.FeedIngestSink):
+    """Fails once, after writing a batch but before the stream commits it."""
+
+    crashed = False
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 1 and not LateCrash.crashed:
+            LateCrash.crashed = True
+            raise Crash()
+
+
+def plain_documents(rows, latest):
+    """Invoices and notes worked out order by order in plain Python."""
+    week, out = dt.timedelta(hours=168), []
+    orders = {}
+    for file_name, line_no, received, order, product, *_, amount, _, _ in rows:
+        if (order or "").strip(" "):
+            orders.setdefault(order.strip(" "), []).append((received, file_name, line_no, product and product.strip(" "), amount or 0))
+
+    def total(lines, at):
+        kept = {}
+        for received, _, _, product, amount in sorted(lines, key=lambda r: r[:3]):
+            if received <= at:
+                kept[product] = amount
+        return sum(kept.values())
+
+    for order, lines in orders.items():
+        due = min(r[0] for r in lines) + week
+        if due <= latest:
+            out.append((order, 1, "invoice", due, total(lines, due)))
+            at, number = total(lines, due), 1
+            for received in sorted({r[0] for r in lines if r[0] > due}):
+                change = total(lines, received) - at
+                if change:
+                    number, at = number + 1, at + change
+                    out.append((order, number, "debit" if change > 0 else "credit", received, change))
+    return sorted(out)
+
+
+def test_following_streams_meet_each_line_once_after_a_late_crash(spark, tmp_path):
+    arrivals, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    batches = deliveries()
+    last = max(r[1] for b in batches for r in b) + dt.timedelta(days=30)
+    # The feed moves on with a delivery that is dropped: another copy of the first file.
+    batches += [delivery("f4.csv", dt.datetime(2025, 4, 3), ["SO1,P1,10,20250301,20250303,20250310,90,1,90"]),
+                delivery("f1.csv", last, ["SO8,P1,10,20250301,20250303,20250310,90,1,90"])]
+
+    def follow():
+        landed = ingest.read_landing_stream(spark, out, 1)
+        start_late_lines(landed, str(tmp_path / "late"), str(tmp_path / "ck-late")).awaitTermination()
+        start_order_invoices(landed, out, str(tmp_path / "inv"), str(tmp_path / "ck-inv")).awaitTermination()
+
+    for i, rows in enumerate(batches):
+        stage(spark, rows, arrivals, i)
+    query = (ingest.read_line_stream(spark, arrivals, 1).writeStream.foreachBatch(LateCrash(out))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    follow()  # the batch that failed to commit is already visible
+    ingest.start_ingest(spark, arrivals, out, ckpt).awaitTermination()
+    follow()
+    landed = ingest.landed_rows(spark, out)
+    assert sorted(map(tuple, landed.collect())) == expected_landing(spark, [r for b in batches for r in b])
+    late = sorted(map(tuple, spark.read.parquet(str(tmp_path / "late")).collect()))
+    assert late == sorted(map(tuple, late_lines(landed).collect())) and late
+    documents = sorted(map(tuple, issued_documents(spark, str(tmp_path / "inv")).collect()))
+    assert documents == plain_documents(map(tuple, landed.collect()), last)
+    assert {d[2] for d in documents} == {"invoice", "debit", "credit"}
+
+
 def test_revenue_by_day_and_late_lines_equal_batch_results(spark, tmp_path):
     arrivals, out = str(tmp_path / "in"), str(tmp_path / "out")
     for i, rows in enumerate(deliveries()):

@@ -52,6 +52,22 @@ def test_ingest_keeps_rows_types_and_padding(spark, extracts, tmp_path):
     assert padded > 0
 
 
+def test_only_sales_types_follow_from_the_values(spark, tmp_path):
+    """Made-up extracts with decimal prices, and product costs that are all numbers."""
+    sales = [s for s in SOURCES if s.table in ("crm_sales_details", "crm_prd_info")]
+    for spec, text in zip(sorted(sales, key=lambda s: s.table), (
+            "prd_id,prd_cost\n1,10\n", "sls_ord_num,sls_cust_id,sls_price\nSO1,7,1.5\nSO1,,2\n"), strict=True):
+        path = tmp_path / spec.path
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(text)
+    wh = Warehouse(str(tmp_path / "wh"), namespace="inferred_test")
+    plan.ingest(spark, str(tmp_path), wh, sources=sales)
+    assert wh.read(spark, "bronze", "crm_prd_info").dtypes == [("prd_id", "string"), ("prd_cost", "string")]
+    found = wh.read(spark, "bronze", "crm_sales_details")
+    assert found.dtypes == [("sls_ord_num", "string"), ("sls_cust_id", "bigint"), ("sls_price", "double")]
+    assert sorted(r.sls_price for r in found.collect()) == [1.5, 2.0]
+
+
 def test_refresh_equals_fact_job_and_repeats_identically(spark, extracts, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"), namespace="refresh_test")
     fact = sorted(map(tuple, plan.refresh(spark, extracts, wh).collect()), key=repr)
