@@ -34,12 +34,16 @@ def dated_versions(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("id_value", integer_value(F.col("product_id"), "decimal(38,0)")))
 
 
+def ranged_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated product versions with ``next_from``, the start of the next one, and ``is_current``."""
+    return segmented_window(dated_versions(spark, source_dir), ["product_number"],
+                            ["valid_from", "id_value", "product_id"],
+                            following={"next_from": "valid_from"}, is_last="is_current")
+
+
 def product_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 product history: each version valid until the day before the next starts."""
-    versions = dated_versions(spark, source_dir)
-    ranged = segmented_window(versions, ["product_number"], ["valid_from", "id_value", "product_id"],
-                              following={"next_from": "valid_from"}, is_last="is_current")
-    return ranged.select("product_number", "product_id", "product_cost", "product_line",
+    return ranged_versions(spark, source_dir).select("product_number", "product_id", "product_cost", "product_line",
                          "valid_from", F.date_sub("next_from", 1).alias("valid_to"), "is_current")
 
 

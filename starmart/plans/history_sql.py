@@ -89,3 +89,17 @@ FROM (SELECT *, lag(product_id) OVER w AS previous_product_id, lag(product_cost)
       FROM ({_VERSIONS}) v
       WINDOW w AS (PARTITION BY product_number ORDER BY valid_from, id_value NULLS FIRST, product_id)) t
 """
+
+HISTORICAL_SALES_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS line_id, *, {read_day_first('order_date')} AS d FROM ({SILVER_SALES_SQL}) x),
+c AS (SELECT *, {integer_text('customer_id')} AS id, row_number() OVER (
+        PARTITION BY {integer_text('customer_id')} ORDER BY valid_from NULLS FIRST, customer_id, version) AS place
+      FROM ({CUSTOMER_HISTORY_SCD2_SQL}) h),
+taken AS (SELECT line_id, COALESCE(max(place) FILTER (valid_from IS NULL OR valid_from <= d), min(place)) AS place
+          FROM s JOIN c ON s.customer_id = c.id WHERE d IS NOT NULL GROUP BY line_id),
+a AS ({_AS_OF})
+SELECT s.order_number, s.product_number, s.customer_id, s.d AS order_date, s.sales_amount, s.quantity, s.price,
+       (SELECT max(product_id) FROM a WHERE a.product_number = s.product_number AND a.order_date = s.d) AS product_id,
+       c.customer_id AS profile_id, c.version AS customer_version
+FROM s LEFT JOIN taken USING (line_id) LEFT JOIN c ON c.id = s.customer_id AND c.place = taken.place
+"""
