@@ -7,11 +7,12 @@ before is a token of its own.  A third copy in a row is never learned and stays
 an unseen token.  So shouting, symbol noise, word lists and
 stuttering all look unlikely, while rare words of good prose don't.
 
-Counts, continuation counts and context weights are grouped sums over hash
-partitions of the n-grams.  The count tables are then cut into shards by key
-and broadcast; their size is bounded, because at most ``SAMPLE_WORDS`` words of
-at most ``SAMPLE_DOCS`` trusted documents train the model.  Beyond that, the longest
-texts give only their first words, and every text still has its part.  The n-grams of each
+Tokens are numbered, and one 64-bit key holds up to three numbers.  A key's leading
+numbers are its context and its trailing ones the n-gram of the order below, so
+counts, continuation counts and context weights are grouped sums over keys
+alone.  The count tables are then cut into shards by key and broadcast; their size is
+bounded, because at most ``SAMPLE_DOCS`` trusted documents with ``SAMPLE_WORDS``
+words in total train the model, each with its whole text.  The n-grams of each
 document join the shards where the document lies, so no text is shuffled.
 
 A document is rejected if its perplexity lies above the ``KEEP`` quantile of
@@ -29,9 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import fresh, map_arrow, read, saved, small_side
-from starmart.llm.words import Table, Words, find, mix, runs, slices
+from starmart.llm.words import Table, Words, find, mix, slices
 
-#: Bounds of the sample that trains the model.
+#: Bounds of the sample that trains the model.  A text with more than a twentieth of these words is left out.
 SAMPLE_DOCS, SAMPLE_WORDS = 5_000, 3_000_000
 #: Words seen at least this often in the sample are tokens of their own.
 COMMON = 5
@@ -48,7 +49,10 @@ _KINDS[[*b".,;:?!'\"()-"]] = _MARK
 _KINDS[0x30:0x3A] = _DIGIT
 _KINDS[0x41:0x5B] = _UPPER
 _KINDS[0x61:0x7B] = _LOWER
-_START, _REPEAT, _STUTTER = np.uint64(1), np.uint64(2), np.uint64(3)
+#: Token numbers: three marks, then word shapes, then common words; each has 21 bits.
+BITS = 21
+_START, _REPEAT, _STUTTER, _SHAPE = (np.uint64(k) for k in (1, 2, 3, 4))
+_WORD = _SHAPE + np.uint64(1 << 15)
 
 
 @dataclass
@@ -61,27 +65,35 @@ class Model:
 
 
 def _tokens(words: Words, common: Table) -> tuple[np.ndarray, np.ndarray]:
-    """Token keys with two start tokens before each text, and the index of each text's first token."""
-    ids = words.hashes.copy()
+    """Token numbers with two start tokens before each text, and the index of each text's first token."""
+    ids = common.rows(words.hashes).astype(np.int64)
     if len(ids):
-        kinds = _KINDS[words.data]
-        shape = np.bitwise_or.reduceat(kinds, words.starts).astype(np.uint64)
-        edge = kinds[words.starts].astype(np.uint64) << np.uint64(8) | kinds[words.ends - 1].astype(np.uint64) << np.uint64(16)
-        rare = common.rows(ids) < 0
-        ids[rare] = mix((shape | edge)[rare] + np.uint64(4))
+        kinds = _KINDS[words.data].astype(np.int64)
+        shape = np.bitwise_or.reduceat(kinds, words.starts)
+        edges = kinds[words.starts] << 5 | kinds[words.ends - 1] << 10
+        ids = np.where(ids < 0, int(_SHAPE) + (shape | edges), int(_WORD) + ids)
         again = np.append(False, words.hashes[1:] == words.hashes[:-1])
         again[words.bounds[:-1][words.counts > 0]] = False
         ids[again] = _REPEAT
         ids[again & np.append(False, again[:-1])] = _STUTTER
     firsts = words.bounds[:-1]
-    return np.insert(ids, np.repeat(firsts, 2), _START), firsts + 2 * np.arange(1, len(firsts) + 1)
+    return np.insert(ids.astype(np.uint64), np.repeat(firsts, 2), _START), firsts + 2 * np.arange(1, len(firsts) + 1)
+
+
+def _grams(ids: np.ndarray, length: int) -> np.ndarray:
+    """One key for every run of ``length`` tokens."""
+    out = ids[:max(0, len(ids) - length + 1)]
+    for k in range(1, length):
+        out = out << np.uint64(BITS) | ids[k:k + len(out)]
+    return out
 
 
 def _discounts(rows: DataFrame, count: str) -> list[float]:
     """Discounts of counts 1, 2 and above, from how many n-grams have each count."""
     n = rows.agg(*[F.count_if(F.col(count) == k) for k in range(1, 5)]).first()
     base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    return [min(k, max(0.0, k - (k + 1) * base * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k for k in (1, 2, 3)]
+    cuts = [k - (k + 1) * base * n[k] / n[k - 1] if n[k - 1] else 0 for k in (1, 2, 3)]
+    return [cut if cut > 0 else 0.5 * k for k, cut in enumerate(cuts, 1)]  # every context leaves something to new tokens
 
 
 def _smoothed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,16 +110,16 @@ def _smoothed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shards(rows: DataFrame) -> list:
-    """Rows broadcast as tables of about ``SHARD`` rows, by the leading bits of their first column."""
+    """Rows broadcast as tables of about ``SHARD`` rows, by the last bits of all tokens of their first column."""
     rows = saved(rows)
     key, *columns = rows.columns
-    bits = (rows.count() // SHARD).bit_length()
+    shards = 1 << (rows.count() // SHARD).bit_length()
+    tokens = F.col(key).bitwiseXOR(F.shiftright(key, BITS)).bitwiseXOR(F.shiftright(key, 2 * BITS))
     out = []
-    for shard in range(1 << bits):
-        part = rows.where(F.shiftrightunsigned(key, 64 - bits) == shard) if bits else rows
-        table = part.toArrow()
+    for shard in range(shards):
+        table = rows.where(tokens.bitwiseAND(F.lit(shards - 1)) == shard).toArrow()
         keys, *values = (table.column(c).to_numpy() for c in (key, *columns))
-        out.append(rows.sparkSession.sparkContext.broadcast(Table(keys.view(np.uint64), *values)))
+        out.append(rows.sparkSession.sparkContext.broadcast(Table(mix(keys.view(np.uint64)), *values)))
     return out
 
 
@@ -121,29 +133,27 @@ def train(texts: DataFrame) -> Model:
                 keys, n = np.unique(find(data, offsets).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    often = map_arrow(texts, words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    often = np.array([r.key for r in often.where(F.col("n") >= COMMON).collect()], np.int64).view(np.uint64)
+    often = map_arrow(texts, words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
+    often = np.array([r.key for r in often.collect()], np.int64).view(np.uint64)
     common = context.broadcast(Table(often))
 
     def trigrams(batches):
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 ids, _ = _tokens(find(data, offsets), common.value)
-                if len(ids) < 3:
-                    continue
-                one, two, three = (runs(ids, n) for n in (1, 2, 3))
                 real = (ids[2:] != _START) & (ids[2:] != _STUTTER)
-                columns = [three, two[:-1], two[1:], one[1:-1], one[2:]]
-                yield pa.RecordBatch.from_arrays([pa.array(c[real].view(np.int64)) for c in columns],
-                                                 names=["gram", "context", "suffix", "middle", "last"])
-
-    kept = map_arrow(texts, trigrams, "gram long, context long, suffix long, middle long, last long")
-    three = saved(kept.groupBy("gram", "context", "suffix", "middle", "last").agg(F.count("*").alias("n")))
-    # Below the highest order, an n-gram counts once for each different word before it.
-    two = saved(three.groupBy("suffix", "middle", "last").agg(F.count("*").alias("n")).select(
-        F.col("suffix").alias("gram"), F.col("middle").alias("context"), F.col("last").alias("suffix"), "n"))
-    one = saved(two.groupBy("suffix").agg(F.count("*").alias("n")).select(
-        F.col("suffix").alias("gram"), F.lit(0).cast("long").alias("context"), "n"))
+                keys, n = np.unique(_grams(ids, 3)[real], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    def suffixes(rows, length):
+        """Below the highest order, an n-gram counts once for each different token before it."""
+        last = F.col("gram").bitwiseAND(F.lit((1 << length * BITS) - 1))
+        return saved(rows.groupBy(last.alias("gram")).agg(F.count("*").alias("n")))
+
+    three = saved(map_arrow(texts, trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    two = suffixes(three, 2)
+    one = suffixes(two, 1)
+    three, two, one = (rows.withColumn("context", F.shiftright("gram", BITS)) for rows in (three, two, one))
     (counts, contexts), (counts2, contexts2), (counts1, whole) = map(_smoothed, (three, two, one))
     top = whole.first()
     return Model(common, _shards(counts.unionByName(counts2).unionByName(counts1)),
@@ -154,10 +164,10 @@ def train(texts: DataFrame) -> Model:
 def _join(shards: list[Table], keys: np.ndarray, *missing: float) -> list[np.ndarray]:
     """The columns of the sharded table for each key; ``missing`` where it has no such row."""
     out = [np.full(len(keys), value, np.float32) for value in missing]
-    bits = len(shards).bit_length() - 1
+    shard = (keys ^ keys >> np.uint64(BITS) ^ keys >> np.uint64(2 * BITS)) & np.uint64(len(shards) - 1)
     for k, table in enumerate(shards):
-        own = np.flatnonzero(keys >> np.uint64(64 - bits) == k) if bits else np.arange(len(keys))
-        rows = table.rows(keys[own])
+        own = np.flatnonzero(shard == k)
+        rows = table.rows(mix(keys[own]))
         hit = rows >= 0
         for column, values in zip(out, table.columns, strict=True):
             column[own[hit]] = values[rows[hit]]
@@ -173,7 +183,7 @@ def perplexities(docs: DataFrame, model: Model, text: str = "text", *keep: str |
             for _, data, offsets in slices(batch.column(batch.num_columns - 1)):
                 words = find(data, offsets)
                 ids, firsts = _tokens(words, common)
-                one, two, three = (runs(ids, n) for n in (1, 2, 3))
+                one, two, three = (_grams(ids, n) for n in (1, 2, 3))
                 # Each order adds its discounted count to the share that its context leaves the order below.
                 p = _join(counts, one, 0)[0] * model.share + model.unseen
                 for grams, below in ((two, one), (three, two)):
@@ -194,15 +204,19 @@ def perplexities(docs: DataFrame, model: Model, text: str = "text", *keep: str |
     return map_arrow(rows, score, f"{kept}, n_words long, perplexity double")
 
 
-def _share(lengths: list[tuple[int, int]], room: int) -> int:
-    """Words that each text may give, so that all together give at most ``room``; ``lengths``: words, texts."""
-    left = sum(texts for _, texts in lengths)
-    for words, texts in sorted(lengths):
-        if words * left > room:
-            return max(1, room // left)
-        room -= words * texts
-        left -= texts
-    return max((words for words, _ in lengths), default=0) + 1
+def _whole_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the ``chosen`` ids that fit into ``SAMPLE_WORDS``, in the order of the ids' hashes.
+
+    A text that would take more than a twentieth of that by itself is left
+    out, so one long text never keeps others from training.
+    """
+    texts = saved(docs.join(F.broadcast(chosen), "trusted_id").groupBy("trusted_id").agg(F.min("text").alias("text")))
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+    lengths = texts.select("trusted_id", words.alias("words")).where(words <= SAMPLE_WORDS // 20)
+    rows = lengths.orderBy(F.xxhash64("trusted_id"), "trusted_id").collect()  # at most SAMPLE_DOCS
+    fits = int(np.searchsorted(np.cumsum([r.words for r in rows]), SAMPLE_WORDS, "right"))
+    kept = docs.sparkSession.createDataFrame([(r.trusted_id,) for r in rows[:fits]], chosen.schema)
+    return texts.join(F.broadcast(kept), "trusted_id").select("text")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -215,11 +229,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     trusted = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
     learned = F.pmod(F.xxhash64("trusted_id"), F.lit(2)) == 0
     chosen = saved(trusted.where(learned).orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(SAMPLE_DOCS))
-    sample = docs.select(F.col(doc_id).alias("trusted_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "trusted_id")
-    sample = saved(sample.select("text", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("words")))
-    most = _share([tuple(r) for r in sample.groupBy("words").count().collect()], SAMPLE_WORDS)
-    begun = F.array_join(F.slice(F.split("text", r"\s+"), 1, most), " ")
-    model = train(sample.select(F.when(F.col("words") > most, begun).otherwise(F.col("text")).alias("text")))
+    model = train(_whole_texts(docs.select(F.col(doc_id).alias("trusted_id"), F.col(text).alias("text")), chosen))
     scores = saved(perplexities(docs, model, text, F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang")))
     judges = scores.join(trusted.join(chosen, "trusted_id", "left_anti"), F.col("doc_id") == F.col("trusted_id"))
     levels = judges.where("n_words > 0").groupBy(F.col("lang").alias("of")).agg(

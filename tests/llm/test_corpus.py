@@ -246,8 +246,61 @@ def test_phrases_seen_once_count_as_evidence(spark):
     assert found[0] < 0.7 * found[1]
 
 
+def plain_perplexity(sample, asked):
+    """Interpolated modified Kneser-Ney over the words of ``sample``, all common and none repeated in a row."""
+    counts = [collections.Counter() for _ in range(3)]
+    for text in sample:
+        words = ["<", "<", *text.split()]
+        counts[2].update(tuple(words[k:k + 3]) for k in range(len(words) - 2))
+    for n in (1, 0):
+        counts[n].update(gram[1:] for gram in counts[n + 1])
+    cuts = []
+    for table in counts:
+        n = [sum(v == k for v in table.values()) for k in range(1, 5)]
+        base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        cut = [k - (k + 1) * base * n[k] / n[k - 1] if n[k - 1] else 0 for k in (1, 2, 3)]
+        cuts.append([c if c > 0 else 0.5 * k for k, c in enumerate(cut, 1)])
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        table, cut = counts[len(gram) - 1], cuts[len(gram) - 1]
+        held = [v for g, v in table.items() if g[:-1] == gram[:-1]]
+        if not held:
+            return probability(gram[1:])
+        n = table[gram]
+        own = n - cut[min(n, 3) - 1] if n else 0
+        return (own + sum(cut[min(v, 3) - 1] for v in held) * probability(gram[1:])) / sum(held)
+
+    words = ["<", "<", *asked.split()]
+    logs = [math.log10(probability(tuple(words[k:k + 3]))) for k in range(len(words) - 2)]
+    return 10 ** (-sum(logs) / len(logs))
+
+
+@pytest.mark.parametrize("shard", [1 << 20, 300])
+def test_perplexities_match_a_plain_model(spark, monkeypatch, shard):
+    monkeypatch.setattr(quality, "SHARD", shard)
+    random = np.random.default_rng(6)
+    texts = []
+    for _ in range(60):  # made-up texts: each word leads to one of a few next ones
+        words = [int(random.integers(0, 40))]
+        while len(words) < 30:
+            words.append((words[-1] * 3 + int(random.integers(1, 6)) ** 2) % 41)
+            if words[-1] == words[-2]:
+                words.pop()
+                words.append((words[-1] + 1) % 41)
+        texts.append(" ".join(f"w{k}" for k in words))
+    often = collections.Counter(w for t in texts for w in t.split())
+    assert min(often.values()) >= quality.COMMON
+    model = quality.train(spark.createDataFrame([(t,) for t in texts[:50]], "text string"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(rows, model, "text", "doc_id").collect()}
+    assert len(model.counts) > 1 or shard > 300
+    for k in (0, 49, 50, 55, 59):
+        assert math.isclose(found[k], plain_perplexity(texts[:50], texts[k]), rel_tol=1e-4)
+
+
 def test_one_very_long_text_leaves_room_for_the_others(spark, monkeypatch):
-    assert quality._share([(10, 3), (1000, 1)], 100) == 70 and quality._share([(10, 3)], 30) == 11
     monkeypatch.setattr(quality, "SAMPLE_WORDS", 1_000)
     order = F.xxhash64("doc_id")
     ids = spark.range(60).toDF("doc_id")
