@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,35 @@ _START, _REPEAT, _STUTTER, _SHAPE = (np.uint64(k) for k in (1, 2, 3, 4))
 _WORD = _SHAPE + np.uint64(1 << 15)
 
 
+class Shard:
+    """A table by n-gram that travels compressed; each worker unpacks it once.
+
+    Sorted keys are close to each other, and alike bytes lie side by side, so a
+    row takes a few bytes on each executor's disk.
+    """
+
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
+        order = np.argsort(keys)
+        self.packed = [self._pack(np.diff(keys[order], prepend=np.uint64(0))), *(self._pack(c[order]) for c in columns)]
+        self.unpacked = None
+
+    @staticmethod
+    def _pack(values: np.ndarray) -> tuple[str, bytes]:
+        planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+        return values.dtype.str, zstandard.compress(planes.tobytes())
+
+    @staticmethod
+    def _unpack(kind: str, data: bytes) -> np.ndarray:
+        planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+    def table(self) -> Table:
+        if self.unpacked is None:
+            gaps, *columns = (self._unpack(*p) for p in self.packed)
+            self.unpacked = Table(mix(np.cumsum(gaps, dtype=np.uint64)), *columns)
+        return self.unpacked
+
+
 @dataclass
 class Model:
     common: object  # broadcast Table of common words
@@ -119,7 +149,7 @@ def _shards(rows: DataFrame) -> list:
     for shard in range(shards):
         table = rows.where(tokens.bitwiseAND(F.lit(shards - 1)) == shard).toArrow()
         keys, *values = (table.column(c).to_numpy() for c in (key, *columns))
-        out.append(rows.sparkSession.sparkContext.broadcast(Table(mix(keys.view(np.uint64)), *values)))
+        out.append(rows.sparkSession.sparkContext.broadcast(Shard(keys.view(np.uint64), *values)))
     return out
 
 
@@ -177,7 +207,8 @@ def _join(shards: list[Table], keys: np.ndarray, *missing: float) -> list[np.nda
 def perplexities(docs: DataFrame, model: Model, text: str = "text", *keep: str | Column) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_words`` and ``perplexity`` of each text."""
     def score(batches):
-        common, counts, contexts = model.common.value, [s.value for s in model.counts], [s.value for s in model.contexts]
+        common = model.common.value
+        counts, contexts = ([s.value.table() for s in shards] for shards in (model.counts, model.contexts))
         for batch in batches:
             lengths, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, data, offsets in slices(batch.column(batch.num_columns - 1)):
