@@ -203,7 +203,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         large = mixed.where(F.col("size") > SHARD)
         if large.isEmpty():
             return spans
-        width //= 2
+        width = max(1, width // 8)  # at 1, the pieces of a core are equal strings
         pieces = _narrower(_with_bytes(large, docs, length), length, width)
 
 
