@@ -8,10 +8,12 @@ pages instead.  The index lies in the cluster's shared folder as Parquet files,
 each with a range of buckets, so any number of rows may share one text.
 
 Equal keys alone prove nothing.  The texts of keys that occur more than once
-are read again.  Copies within a batch of rows are compared where they lie, and
-one of each text goes to the task that owns its range of keys.  The owner
-chains the texts of each key and compares their bytes, and only texts that are
-equal byte for byte get the same place in the chain.
+are read again, and the directory tells which bucket each belongs to.  A task
+compares the copies that it reads itself and sends one of each text to the
+owner of a page of that bucket.  The owner chains the texts of each key and
+compares their bytes.  Where a bucket has several pages, as for a text that
+many rows share, their owners' texts are chained once more, by bucket.  Only
+texts that are equal byte for byte get the same place in the chain.
 
 Null counts as an empty text, and all empty texts are equal.  Of equal texts the
 longest original stays, then the smallest id; rows that repeat that id stay too.
@@ -20,9 +22,11 @@ longest original stays, then the smallest id; rows that repeat that id stay too.
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +35,20 @@ from starmart.llm.words import SPACES
 
 KEY_BITS = 63
 #: The directory has at most 2**DEPTH entries.
-DEPTH = 16
-#: Bits of the set of keys that occur more than once.
-FILTER_BITS = 26
+DEPTH = 20
+#: The set of keys that occur more than once has at least and at most 2 to the power of these many bits.
+FILTER_BITS = 20, 30
+#: Bytes of texts that a task remembers in order to send each only once.
+REMEMBERED = 32 << 20
+
+
+class Index(NamedTuple):
+    """An index of texts: its rows, and the directory that leads from a key to its bucket."""
+
+    rows: DataFrame  #: bucket, page, key, sha256, doc_id, n_chars
+    depth: int  #: how many leading bits of a key number its directory entry
+    buckets: np.ndarray  #: the bucket behind each entry
+    pages: np.ndarray  #: how many pages that bucket has
 
 
 def normalised(text: str | None) -> bytes:
@@ -61,8 +76,8 @@ def directory(counts: np.ndarray, capacity: int) -> tuple[int, np.ndarray]:
 
 
 def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
-                capacity: int = 1_000_000) -> DataFrame:
-    """Write the index of all texts to ``path`` and return it: bucket, page, key, sha256, doc_id, n_chars."""
+                capacity: int = 4_096) -> Index:
+    """Write the index of all texts to ``path`` and return it; a page of a bucket has about ``capacity`` rows."""
     spark = docs.sparkSession
 
     def entries(batches):
@@ -77,39 +92,54 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = saved(map_arrow(docs.select(doc_id, text), entries,
                            f"doc_id {kind}, n_chars long, key long, sha256 string"))
-    prefix = F.shiftright("key", KEY_BITS - DEPTH).cast("int")
-    counts = np.zeros(1 << DEPTH, np.int64)
-    for cell, n in rows.groupBy(prefix).count().collect():  # at most 2**DEPTH rows
-        counts[cell] = n
+    # Prefixes a little finer than the buckets need: some eight for each ``capacity`` rows.
+    finest = min(DEPTH, (8 * rows.count() // capacity).bit_length())
+    counts = np.zeros(1 << finest, np.int64)
+    held = rows.groupBy(F.shiftright("key", KEY_BITS - finest).cast("int").alias("cell")).count().toArrow()
+    counts[held["cell"].to_numpy()] = held["count"].to_numpy()
     depth, local = directory(counts, capacity)
     buckets = np.arange(1 << depth) >> (depth - local) << (depth - local)
-    held = np.bincount(buckets, counts.reshape(1 << depth, -1).sum(1))
-    entries_of = spark.createDataFrame(
-        [(cell, int(b), int(-(-held[b] // capacity)) or 1) for cell, b in enumerate(buckets)],
-        "cell int, bucket int, pages int")
+    filled = np.bincount(buckets, counts.reshape(1 << depth, -1).sum(1), 1 << depth)
+    pages = np.maximum(1, -(-filled[buckets] // capacity)).astype(np.int32)
+    entries_of = spark.createDataFrame(pa.table({
+        "cell": np.arange(1 << depth, dtype=np.int32), "bucket": buckets.astype(np.int32), "pages": pages}))
     placed = (rows.withColumn("cell", F.shiftright("key", KEY_BITS - depth).cast("int"))
               .join(F.broadcast(entries_of), "cell")
               .withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages").cast("int")))
     (placed.repartitionByRange("bucket", "page", "key").sortWithinPartitions("bucket", "page", "key")
      .select("bucket", "page", "key", "sha256", "doc_id", "n_chars").write.parquet(path))
-    return spark.read.parquet(path)
+    return Index(spark.read.parquet(path), depth, buckets, pages)
 
 
-def _repeated_keys(index: DataFrame) -> np.ndarray:
-    """A set of 2**FILTER_BITS bits that has the prefix of every key that occurs more than once."""
-    cell = F.shiftright("key", KEY_BITS - FILTER_BITS) + 1
-    repeated = index.groupBy("key").count().where("count > 1").select(cell.alias("cell"))
-    pieces = repeated.groupBy(F.bitmap_bucket_number("cell")).agg(
+def _repeated_keys(index: Index) -> tuple[int, np.ndarray]:
+    """A set of bits that has the prefix of every key that occurs more than once, and the prefix's length.
+
+    It has 16 to 32 bits for each such key, up to 128 MB in all.
+    """
+    repeated = saved(index.rows.groupBy("bucket", "key").count().where("count > 1").select("key"))
+    least, most = FILTER_BITS
+    length = max(least, min(most, (16 * repeated.count()).bit_length()))
+    cells = repeated.select((F.shiftright("key", KEY_BITS - length) + 1).alias("cell"))
+    pieces = cells.groupBy(F.bitmap_bucket_number("cell")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for bucket, piece in pieces.collect():  # at most 8 MB, whatever the input
-        at = (bucket - 1) * len(piece)
+    bits = np.zeros((1 << length) // 8, np.uint8)
+    for number, piece in pieces.collect():  # at most 128 MB, whatever the input
+        at = (number - 1) * len(piece)
         bits[at:at + len(piece)] = np.frombuffer(piece, np.uint8)
-    return bits
+    return length, bits
+
+
+SENT = pa.schema([("bucket", pa.int32()), ("page", pa.int32()), ("key", pa.int64()), ("sha256", pa.string()),
+                  ("text", pa.binary())])
+CHAINED = pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("sha256", pa.string()), ("link", pa.int32()),
+                     ("text", pa.binary())])
 
 
 def _chain(batches):
-    """Number the different texts of each key; rows come sorted by key."""
+    """Number the different texts of each key; rows come sorted by key.
+
+    Texts of buckets with several pages (``page`` is not null) are passed on.
+    """
     key, chain = None, []
     for batch in batches:
         out = []
@@ -117,45 +147,56 @@ def _chain(batches):
             if row["key"] != key:
                 key, chain = row["key"], []
             if row["text"] not in chain:  # compares bytes
+                out.append({**row, "link": len(chain), "text": None if row["page"] is None else row["text"]})
                 chain.append(row["text"])
-            out.append((row["key"], row["sha256"], chain.index(row["text"])))
-        yield pa.RecordBatch.from_pylist([dict(zip(("key", "sha256", "link"), x, strict=True)) for x in out],
-                                         pa.schema([("key", pa.int64()), ("sha256", pa.string()), ("link", pa.int32())]))
+        yield pa.RecordBatch.from_pylist(out, CHAINED)
 
 
-def equal_texts(docs: DataFrame, index: DataFrame, text: str = "text") -> DataFrame:
-    """Of keys that occur more than once: ``key``, ``sha256`` and ``link``, the text's place in the key's chain."""
-    bits = docs.sparkSession.sparkContext.broadcast(_repeated_keys(index))
+def equal_texts(docs: DataFrame, index: Index, text: str = "text") -> DataFrame:
+    """Of keys that occur more than once: ``bucket``, ``key``, ``sha256`` and ``link``, the text's place in the key's chain."""
+    shared = docs.sparkSession.sparkContext.broadcast((index.depth, index.buckets, index.pages, *_repeated_keys(index)))
 
     def candidates(batches):
+        depth, buckets, pages, length, bits = shared.value
+        task = TaskContext.get().partitionId()
+        seen: dict[tuple[int, bytes], bytes] = {}
+        remembered = 0
         for batch in batches:
-            seen: dict[tuple[int, str], bytes] = {}
             out = []
             for value in batch.column(0):
                 own = normalised(value.as_py())
                 digest = hashlib.sha256(own).digest()
-                key, cell = _key(digest), _key(digest) >> (KEY_BITS - FILTER_BITS)
-                if bits.value[cell >> 3] >> (cell & 7) & 1 and seen.get((key, digest)) != own:
+                key = _key(digest)
+                cell = key >> (KEY_BITS - length)
+                if bits[cell >> 3] >> (cell & 7) & 1 and seen.get((key, digest)) != own:
+                    if remembered > REMEMBERED:
+                        seen, remembered = {}, 0
                     seen[key, digest] = own
-                    out.append({"key": key, "sha256": digest.hex(), "text": own})
-            yield pa.RecordBatch.from_pylist(
-                out, pa.schema([("key", pa.int64()), ("sha256", pa.string()), ("text", pa.binary())]))
+                    remembered += len(own)
+                    entry = key >> (KEY_BITS - depth)
+                    out.append({"bucket": int(buckets[entry]), "key": key, "sha256": digest.hex(), "text": own,
+                                "page": task % int(pages[entry]) if pages[entry] > 1 else None})
+            yield pa.RecordBatch.from_pylist(out, SENT)
 
-    found = map_arrow(docs.select(text), candidates, "key long, sha256 string, text binary")
-    owned = found.repartitionByRange("key").sortWithinPartitions("key")
-    return map_arrow(owned, _chain, "key long, sha256 string, link int").distinct()
+    found = map_arrow(docs.select(text), candidates, "bucket int, page int, key long, sha256 string, text binary")
+    kind = "bucket int, key long, sha256 string, link int, text binary"
+    by_page = saved(map_arrow(found.repartition("bucket", "page").sortWithinPartitions("key"), _chain, kind))
+    several = by_page.where("text IS NOT NULL").select("bucket", F.lit(None).cast("int").alias("page"),
+                                                       "key", "sha256", "text")
+    by_bucket = map_arrow(several.repartition("bucket").sortWithinPartitions("key"), _chain, kind)
+    return by_page.where("text IS NULL").union(by_bucket).drop("text")
 
 
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     capacity: int = 1_000_000) -> DataFrame:
+                     capacity: int = 4_096) -> DataFrame:
     """Per row of ``docs``: the id that stays for its text, how many rows have the text, and its SHA-256."""
     index = build_index(docs, new_folder(docs.sparkSession, "hash-index"), doc_id, text, capacity)
-    rows = index.join(small_side(equal_texts(docs, index, text)), ["key", "sha256"], "left")
+    rows = index.rows.join(small_side(equal_texts(docs, index, text)), ["bucket", "key", "sha256"], "left")
     best = F.min(F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").alias("id")))
-    groups = (rows.where("link IS NOT NULL").groupBy("key", "link")
+    groups = (rows.where("link IS NOT NULL").groupBy("bucket", "key", "link")
               .agg(F.count("*").alias("size"), best.alias("best"))
-              .select("key", "link", "size", F.col("best.id").alias("best_id")))
-    found = rows.join(small_side(groups), ["key", "link"], "left")
+              .select("bucket", "key", "link", "size", F.col("best.id").alias("best_id")))
+    found = rows.join(small_side(groups), ["bucket", "key", "link"], "left")
     keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best_id"))
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                         F.col("doc_id").eqNullSafe(keep).alias("kept"), F.col("sha256").alias("text_sha256"))

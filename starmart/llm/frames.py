@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root, scratch_path, ship_package
 
@@ -32,10 +31,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """``df`` marked for broadcasting if it has few rows; beyond that, Spark plans the join."""
-    df = saved(df)
-    return F.broadcast(df) if df.count() <= most_rows else df
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that Spark plans joins by the measured size of its files.
+
+    Below ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the other side isn't shuffled.
+    """
+    path = new_folder(df.sparkSession, "side")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -124,6 +124,24 @@ def test_exact_duplicates_match_grouping(docs, capacity):
     assert {r[0]: tuple(r[1:]) for r in exact_duplicates.exact_duplicates(docs, capacity=capacity).collect()} == want
 
 
+def test_a_frequent_text_is_owned_by_several_pages(spark, tmp_path):
+    rows = [(k, "the same text" if k % 3 else f"text {k}") for k in range(900)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    index = exact_duplicates.build_index(rows, str(tmp_path / "index"), capacity=50)
+    key = int(hashlib.sha256(b"thesametext").hexdigest()[:16], 16) >> 1
+    entry = key >> (63 - index.depth)
+    assert index.depth > 2 and index.pages[entry] >= 600 // 50
+    held = index.rows.groupBy("bucket", "page").count().collect()
+    assert max(r["count"] for r in held) < 100
+    assert {r.bucket for r in index.rows.where(F.col("key") == key).select("bucket").distinct().collect()} == {
+        index.buckets[entry]}
+    assert [tuple(r) for r in exact_duplicates.equal_texts(rows, index).select("bucket", "key", "link").collect()] == [
+        (index.buckets[entry], key, 0)]
+    # A directory that leads elsewhere finds none of them.
+    lost = index._replace(buckets=index.buckets * 0 - 1)
+    assert index.rows.join(exact_duplicates.equal_texts(rows, lost), ["bucket", "key"]).count() == 0
+
+
 def test_directory_doubles_until_buckets_fit():
     counts = np.zeros(16, np.int64)
     counts[[0, 1, 15]] = 60, 60, 5
@@ -174,6 +192,59 @@ def test_mix_meets_its_targets(docs):
     assert math.isclose(sum(g[0].target for g in by_source.values()), 1.5 * total, rel_tol=1e-9)
 
 
+def plain_mix(rows, schedules):
+    """Target by source, and positions by document, from ``rows`` of id, source and size."""
+    sizes = collections.Counter()
+    for _, source, size in rows:
+        sizes[source] += size
+    ranked = sorted(sizes, key=lambda s: (s is None, s or ""))
+    lines = {s: schedules[k % len(schedules)] for k, s in enumerate(ranked)}
+    low, high = 0.0, 2.0 * sum(sizes.values())
+    for _ in range(200):  # the words that a weight of one gets
+        level = (low + high) / 2
+        targets = {s: min(2.0 * sizes[s], level * sum(lines[s]) / 2) for s in ranked}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sum(sizes.values()) else (low, level)
+
+    def time_of(part, opens, closes):
+        low, high = 0.0, 1.0
+        for _ in range(60):
+            t = (low + high) / 2
+            done = (opens * t + (closes - opens) * t * t / 2) / ((opens + closes) / 2)
+            low, high = (t, high) if done < part else (low, t)
+        return low
+
+    places = collections.defaultdict(list)
+    for source in ranked:
+        tape = sorted((np.int64(np.uint64(xxhash.xxh64_intdigest(i.to_bytes(8, "little"), 42))), i, n)
+                      for i, s, n in rows if s == source)
+        at, goal = 0, round(targets[source])
+        for _, i, n in tape * 2:
+            if at < goal and 2 * min(n, goal - at) >= n:
+                places[i].append(time_of(at / targets[source], *lines[source]) * sum(targets.values()))
+            at += n
+    return targets, places
+
+
+def test_mix_has_the_order_of_a_plain_version(spark):
+    random = np.random.default_rng(5)
+    parts = [("a", 40), ("b", 300), ("c", 200), (None, 100)]  # the first source can't meet its weight
+    rows = [(100 * k + j * 1000, s, int(random.integers(1, 60))) for k, (s, n) in enumerate(parts) for j in range(n)]
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, s, n in rows], "doc_id long, source string, text string")
+    targets, places = plain_mix(rows, curriculum.SCHEDULES)
+    source = {i: s for i, s, _ in rows}
+    for r in curriculum.plan_mix(docs).collect():
+        assert math.isclose(r.target, targets[source[r.doc_id]], rel_tol=1e-9)
+        assert r.positions == pytest.approx(places[r.doc_id], abs=1e-3)
+    order = [r.doc_id for r in curriculum.mix(docs).collect()]
+    assert order == [i for _, i in sorted((p, i) for i, found in places.items() for p in found)]
+    # The first source fades and the third one grows; with constant weights, neither does.
+    early = collections.Counter(source[i] for i in order[:len(order) // 2])
+    late = collections.Counter(source[i] for i in order[len(order) // 2:])
+    assert early["a"] > 1.2 * late["a"] and late["c"] > 2 * early["c"]
+    level = [r.doc_id for r in curriculum.mix(docs, schedules=[(5.0, 5.0), (2.0, 2.0), (1.0, 1.0)]).collect()]
+    assert level != order and collections.Counter(level) == collections.Counter(order)
+
+
 def test_trie_counts_match_a_plain_forward_pass():
     scores = token_counts.rank_scores(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     words = [b" " + w.encode() for w in ("the", "then", "thence", "theory", "été", "x", "thththingou")]
