@@ -4,7 +4,8 @@ Pair and triple counting follows Apriori pruning: an itemset can only be
 frequent if every subset is, so baskets are first reduced to their frequent
 items and candidates are built only from frequent smaller sets.  Candidate
 generation is a self-join of (order, item) rows on the order number with a
-strict item order, which emits each itemset of an order once.
+strict item order, which emits each itemset of an order once.  Large orders are
+cut into blocks of items and joined block by block, so many tasks share one order.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from starmart.plans.silver import silver_frame
 from starmart.session import checkpoint_root
 
 
+#: Items of one order that a task pairs with as many others at a time.
+BLOCK = 200
+
+
 def order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (order_number, product_number) pairs of all silver sales lines."""
     return (silver_frame(spark, source_dir, "crm_sales_details")
@@ -35,11 +40,24 @@ def frequent_items(items: DataFrame, min_orders) -> DataFrame:
 
 
 def _pairs(items: DataFrame) -> DataFrame:
-    a, b = items.alias("a"), items.alias("b")
-    return (a.join(b, (F.col("a.order_number") == F.col("b.order_number"))
-                   & (F.col("a.product_number") < F.col("b.product_number")))
-            .select(F.col("a.order_number"), F.col("a.product_number").alias("product_a"),
-                    F.col("b.product_number").alias("product_b")))
+    """Every pair of different items of an order, once, with the smaller item first.
+
+    An order of n blocks is joined in n * n cells.  Each item meets the items
+    of its own block's row of cells as the first of a pair, and those of its column
+    as the second.
+    """
+    large = (items.groupBy("order_number").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > BLOCK)
+             .select("order_number", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
+    placed = (items.join(large, "order_number", "left")
+              .select("order_number", "product_number", F.coalesce("blocks", F.lit(1)).alias("blocks")))
+    own = F.pmod(F.xxhash64("product_number"), F.col("blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = placed.select("order_number", F.col("product_number").alias("product_a"), own.alias("row"),
+                      others.alias("column"))
+    b = placed.select("order_number", F.col("product_number").alias("product_b"), own.alias("column"),
+                      others.alias("row"))
+    return (a.join(b, ["order_number", "row", "column"]).where("product_a < product_b")
+            .select("order_number", "product_a", "product_b"))
 
 
 def count_pairs(items: DataFrame, min_orders) -> DataFrame:
