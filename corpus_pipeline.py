@@ -38,7 +38,8 @@ def mixed_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def training_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Archive the token ids in the order of the rows' files, and report what the archive holds."""
-    order = F.struct("_metadata.file_name", "_metadata.row_index")
+    # Files are numbered with at least five digits, so a longer name comes later.
+    order = F.struct(F.length("_metadata.file_name").alias("digits"), "_metadata.file_name", "_metadata.row_index")
     try:
         docs.select(order)
     except AnalysisException:  # rows that don't come from files have no order but their ids
