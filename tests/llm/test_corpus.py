@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -438,3 +439,11 @@ def test_odd_rows_have_defined_results(spark, odd, empty, tmp_path):
 def test_pipeline_runs_through(spark):
     rows = corpus_pipeline.run(spark, data_dir("sf0.001")).orderBy("start").collect()
     assert rows and all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:], strict=False))
+
+
+def test_tokens_follow_the_number_of_the_file(spark, tmp_path):
+    for doc_id, number in ((1, "100000"), (2, "99999"), (3, "00007")):
+        pq.write_table(pa.table({"doc_id": [doc_id, doc_id + 10], "text": ["some words", "more"]}),
+                       tmp_path / f"part-{number}-c000.snappy.parquet")
+    rows = corpus_pipeline.training_tokens(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [r.doc_id for r in rows.orderBy("start").collect()] == [3, 13, 2, 12, 1, 11]
