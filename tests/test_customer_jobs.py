@@ -7,6 +7,7 @@ import hashlib
 import hmac
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_heavy_buyers_get_all_their_offers(spark):
         spark, source, k=1).groupBy("customer_id").count().collect()}
     assert max(had.values()) > 10
     assert got == {c: 1 for c, n in had.items() if n < items}
+
+
+def test_offers_equal_those_of_trying_every_item(spark, monkeypatch):
+    monkeypatch.setattr(next_orders, "BLOCK", 8)
+    rng = np.random.default_rng(3)
+    own, other = rng.normal(size=(40, 4)).astype("f4"), (rng.normal(size=(90, 4)) / np.arange(1, 91)[:, None]).astype("f4")
+    own[0] = 0
+    had = rng.random((40, 90)) < 0.3
+    had[1], had[2] = True, np.arange(90) > 2  # one person has all items, another all but three
+    people = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "person int, features array<float>")
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(other)], "item int, features array<float>")
+    pairs = spark.createDataFrame([(int(p), int(i)) for p, i in zip(*np.nonzero(had), strict=True)], "person int, item int")
+    got = {r.person: r for r in next_orders.new_offers(people, items, pairs, 5).collect()}
+    assert len(got) == 40 and got[1]["items"] == [] and sorted(got[2]["items"]) == [0, 1, 2]
+    for person, scores in enumerate(np.where(had, -np.inf, own @ other.T)):
+        best = np.sort(scores)[::-1][:5]
+        assert np.allclose(got[person].scores, best[best > -np.inf], atol=1e-6)
+        assert np.allclose(scores[got[person]["items"]], got[person].scores, atol=1e-6)
