@@ -29,6 +29,8 @@ FIELD_TYPES = {"sls_ord_num": "string", "sls_prd_key": "string", "sls_cust_id":
 DELIVERY = ("file_name", "received_at")
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 QUARANTINE_TABLE = "sales_extract_quarantine"
+#: Bits of the largest bitmap of orders, 16 MB.
+ORDER_BITS = 1 << 27
 
 
 def _numeric_ok(value: Column, dtype: str) -> Column:
@@ -163,10 +165,27 @@ def merge_sales(base: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return kept.unionByName(feed_rows.select(*base.columns))
 
 
+def split_by_orders(df: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` that may belong to one of ``orders``, and the rows that surely don't.
+
+    Every order sets one bit of a small bitmap that all tasks get, so most rows of a large
+    table are told apart where they are read and needn't be shuffled into a join.
+    """
+    bits = min(max(16 * orders.count(), 1 << 15), ORDER_BITS)
+    bit = F.pmod(F.xxhash64("order_number"), F.lit(bits))
+    bitmaps = orders.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("__bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == F.col("__bucket"), "left")
+    near = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(near).select(*df.columns), marked.where(~near).select(*df.columns)
+
+
 def upsert_silver_sales(spark: SparkSession, warehouse: Warehouse, feed_rows: DataFrame) -> DataFrame:
     """Merge feed rows into the saved silver sales table; re-applying the same feed changes nothing."""
-    merged = merge_sales(warehouse.read(spark, "silver", "crm_sales"), feed_rows)
-    warehouse.publish(merged, "silver", "crm_sales")
+    near, far = split_by_orders(warehouse.read(spark, "silver", "crm_sales"), feed_rows.select("order_number"))
+    warehouse.publish(far.unionByName(merge_sales(near, feed_rows)), "silver", "crm_sales")
     return warehouse.read(spark, "silver", "crm_sales")
 
 
@@ -261,9 +280,11 @@ def apply_deliveries(spark: SparkSession, warehouse: Warehouse, lines: DataFrame
     sales = upsert_silver_sales(spark, warehouse, rows)
     touched = rows.select(F.col("order_number").alias("touched")).distinct()
     fact, same = warehouse.read(spark, "gold", "fact_sales"), F.col("order_number").eqNullSafe(F.col("touched"))
-    renewed = sales_fact(sales.join(touched, same, "left_semi"), warehouse.read(spark, "gold", "dim_products"),
+    orders = touched.select(F.col("touched").alias("order_number"))
+    (near, far), (lines_near, _) = split_by_orders(fact, orders), split_by_orders(sales, orders)
+    renewed = sales_fact(lines_near.join(touched, same, "left_semi"), warehouse.read(spark, "gold", "dim_products"),
                          warehouse.read(spark, "gold", "dim_customer"))
-    warehouse.publish(fact.join(touched, same, "left_anti").unionByName(renewed), "gold", "fact_sales")
+    warehouse.publish(far.unionByName(near.join(touched, same, "left_anti")).unionByName(renewed), "gold", "fact_sales")
     return warehouse.read(spark, "gold", "fact_sales")
 
 

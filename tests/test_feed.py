@@ -6,6 +6,7 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import feed
 from starmart.sources.catalog import Warehouse
@@ -249,3 +250,12 @@ def test_a_new_warehouse_starts_with_an_empty_quarantine(spark):
         bad = Warehouse.for_session(spark).read(spark, "bronze", feed.QUARANTINE_TABLE)
         lines = spark.read.parquet(data_dir(tables) + "/sales_extract_lines.parquet")
         assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, feed.quarantine_lines(lines).collect()))
+
+
+def test_only_rows_near_given_orders_need_a_join(spark):
+    lines = spark.range(50_000).select(F.when(F.col("id") > 0, F.concat(F.lit("SO"), "id")).alias("order_number"), "id")
+    orders = lines.where("id % 100 = 0").select("order_number")
+    near, far = feed.split_by_orders(lines, orders)
+    assert near.where("id % 100 = 0").count() == 500  # the missing number is an order like any other
+    assert near.count() < 6_000
+    assert sorted(r.id for r in near.unionByName(far).collect()) == list(range(50_000))
