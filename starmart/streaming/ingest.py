@@ -86,19 +86,24 @@ class FeedIngestSink:
         return kept.join(headed, keys, "left_semi").unionByName(known).unionByName(released)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self.accepted_deliveries(batch, batch_id).persist()
-        accepted.write.mode("overwrite").parquet(os.path.join(self.registry, f"{BATCH}={batch_id}"))
+        spark, own = batch.sparkSession, os.path.join(self.registry, f"{BATCH}={batch_id}")
+        self.accepted_deliveries(batch, batch_id).write.mode("overwrite").parquet(own)
+        accepted = spark.read.parquet(own)
         kept = self.with_headers(batch.join(accepted, list(DELIVERY), "left_semi"), batch_id)
-        classified = classify_lines(kept).persist()
-        good = classified.where(F.col("status") == "good").select("file_name", "line_no", "received_at", *SALES_FIELDS)
-        bad = classified.where(F.col("status").isin("field_count", "bad_number")).select(
+        # All tasks share the parsing, even of one large file.  The lines land in as many files as they were read in.
+        parts = batch.rdd.getNumPartitions()
+        shared = kept.repartition(max(parts, spark.sparkContext.defaultParallelism), *DELIVERY, "line_no")
+        classified = classify_lines(shared).persist()
+        nothing_landed = classified.where(F.col("status") == "good").count() == 0
+        landed = classified.coalesce(parts)
+        good = landed.where(F.col("status") == "good").select("file_name", "line_no", "received_at", *SALES_FIELDS)
+        bad = landed.where(F.col("status").isin("field_count", "bad_number")).select(
             *DELIVERY, "line_no", "line", F.col("status").alias("reason"))
-        latest = batch.agg(F.max("received_at").alias("latest"), F.lit(good.isEmpty()).alias("nothing_landed"))
+        latest = batch.agg(F.max("received_at").alias("latest"), F.lit(nothing_landed).alias("nothing_landed"))
         write_once(bad, os.path.join(self.quarantine, f"{BATCH}={batch_id}"))
         write_once(latest, os.path.join(self.arrived, f"{BATCH}={batch_id}"))
         write_once(good, os.path.join(self.landing, f"{BATCH}={batch_id}"))
         classified.unpersist()
-        accepted.unpersist()
 
 
 def start_ingest(spark: SparkSession, arrivals_dir: str, out_dir: str, checkpoint_dir: str, *,

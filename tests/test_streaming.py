@@ -240,3 +240,21 @@ def test_revenue_stream_recovers_from_a_failed_batch(spark, tmp_path):
     assert FailingTotals.failed
     got = {r.order_date: (r.lines, r.revenue) for r in revenue.revenue_by_day(spark, rev).collect()}
     assert got == {dt.date(2025, 3, 1): (2, 120), dt.date(2025, 3, 15): (1, None)}
+
+
+def test_all_tasks_share_the_parsing_of_one_file(spark, tmp_path, monkeypatch):
+    lines = [f"SO{k},P1,10,20250301,20250303,20250310,100,1,100" for k in range(400)]
+    stage(spark, delivery("f1.csv", dt.datetime(2025, 3, 2), lines), str(tmp_path / "in"), 0)
+    held = []
+
+    def classify(kept):
+        held.extend(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect())
+        return feed.classify_lines(kept)
+
+    monkeypatch.setattr(ingest, "classify_lines", classify)
+    out = str(tmp_path / "out")
+    ingest.start_ingest(spark, str(tmp_path / "in"), out, str(tmp_path / "ckpt")).awaitTermination()
+    assert sum(held) == 401 and len(held) == 4 and max(held) < 200
+    assert ingest.landed_rows(spark, out).count() == 400
+    landed = os.path.join(out, "landing", "batch_id=0")  # followers that take one file at a time see the batch whole
+    assert len([n for n in os.listdir(landed) if n.endswith(".parquet")]) == 1
