@@ -22,9 +22,14 @@ BLOCK = 200
 
 
 def order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct (order_number, product_number) pairs of all silver sales lines."""
-    return (silver_frame(spark, source_dir, "crm_sales_details")
-            .select("order_number", "product_number").distinct())
+    """Distinct (order_number, product_number) pairs of all silver sales lines.
+
+    Few lines repeat, so dropping repeats where the lines are read would keep nearly every row
+    of a task in memory.  The lines are spread over all shuffle partitions first.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (silver_frame(spark, source_dir, "crm_sales_details").select("order_number", "product_number")
+            .repartition(parts, "order_number", "product_number").distinct())
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +67,8 @@ def _pairs(items: DataFrame) -> DataFrame:
 
 def count_pairs(items: DataFrame, min_orders) -> DataFrame:
     """Pairs of items bought together in at least ``min_orders`` orders."""
+    # Rows without a number make no pair.  Without them, every use of the items can read the same shuffle.
+    items = items.where(F.col("order_number").isNotNull() & F.col("product_number").isNotNull())
     frequent = frequent_items(items, min_orders).select("product_number")
     kept = items.join(frequent, "product_number", "left_semi")
     return (_pairs(kept).groupBy("product_a", "product_b")

@@ -37,3 +37,16 @@ def test_many_tasks_share_one_order(spark):
     total = 5_000 * 4_999 // 2
     assert sum(r["count"] for r in held) == total
     assert len(held) == 16 and max(r["count"] for r in held) < total / 6
+
+
+def test_repeated_lines_are_dropped_after_the_lines_are_spread(spark, tmp_path):
+    lines = [("SO1", "CO-RF-P1"), ("SO1", "CO-RF-P1"), ("SO1", "CO-RF-P2"), ("SO2", "CO-RF-P1")]
+    (spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
+     .withColumns({"sls_cust_id": F.lit(1).cast("bigint"),
+                   **dict.fromkeys(("sls_order_dt", "sls_ship_dt", "sls_due_dt"), F.lit(20250101)),
+                   **dict.fromkeys(("sls_sales", "sls_quantity", "sls_price"), F.lit(1))})
+     .write.parquet(str(tmp_path / "crm_sales_details.parquet")))
+    items = baskets.order_items(spark, str(tmp_path))
+    plan = items._jdf.queryExecution().executedPlan().toString()  # what runs first stands last
+    assert "HashAggregate" in plan and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert len(items.collect()) == 3
